@@ -21,6 +21,14 @@ from pyspark.sql import functions as F
 from lakeshape.functions.arrays import distinct_present_elements
 from lakeshape.operators.numbering import sequence_ids
 from lakeshape.operators.ranking import top_k, top_k_per_group
+from lakeshape.plans.film_lake import (
+    DEFAULT_ARTIST,
+    SHARED_JOIN_SQL,
+    TRUSTED_CREDITS_VIEW_SQL,
+    credits_trusted,
+    details_scalars,
+    shared_join,
+)
 from lakeshape.session import read_table
 
 
@@ -216,3 +224,85 @@ def genre_popularity_quantiles(details: DataFrame, accuracy: int = 10000) -> Dat
 def approx_popularity_quantiles_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Popularity distribution per genre, approximately."""
     return genre_popularity_quantiles(read_table(spark, tables_dir, "film_details"))
+
+
+# ---------------------------------------------------------------- metrics using the artist's credits
+
+def _artist_credits(spark: SparkSession, tables_dir: str, artist: str) -> DataFrame:
+    return credits_trusted(read_table(spark, tables_dir, "film_credits"), artist)
+
+
+def distinct_genre_links(details: DataFrame) -> DataFrame:
+    """Distinct (title id, genre) pairs listed by the detail records."""
+    return details.select("imdb_id", F.explode(distinct_present_elements("generos")).alias("genero")).distinct()
+
+
+def scored_titles(scores: DataFrame, by: str = "popularidade", k: int = 10) -> DataFrame:
+    """Top-k distinct (title, score) pairs by a chosen score, highest first."""
+    if by not in ("popularidade", "media_votos", "quantidade_votos"):
+        raise ValueError(f"unknown score {by!r}")
+    pairs = scores.select("imdb_id", F.col(by).cast("double").alias("score")).filter(F.col("score").isNotNull()).distinct()
+    ranked = top_k(pairs, [F.col("score").desc(), F.col("imdb_id").asc()], k)
+    return ranked.select(F.col("rank").cast("int"), "imdb_id", "score")
+
+
+TOP_SCORED_TITLES_SQL = f"""
+SELECT CAST(rank AS INT) AS rank, imdb_id, score FROM (
+  SELECT imdb_id, score, row_number() OVER (ORDER BY score DESC, imdb_id) AS rank FROM (
+    SELECT DISTINCT imdb_id, CAST(popularidade AS DOUBLE) AS score FROM ({SHARED_JOIN_SQL}) WHERE popularidade IS NOT NULL))
+WHERE rank <= 10
+"""
+
+
+def top_scored_titles(
+    spark: SparkSession, tables_dir: str, by: str = "popularidade", k: int = 10, artist: str = DEFAULT_ARTIST
+) -> DataFrame:
+    """Films ranked by popularity, mean rating or vote count over the refined score rows."""
+    details = read_table(spark, tables_dir, "film_details")
+    joined = shared_join(details_scalars(details), _artist_credits(spark, tables_dir, artist))
+    return scored_titles(joined, by, k)
+
+
+def genre_ratings(credits: DataFrame, details: DataFrame) -> DataFrame:
+    """Unweighted mean rating and total votes of the credited films per genre."""
+    ratings = credits.select("imdb_id", "media_votos", "quantidade_votos").distinct()
+    joined = ratings.join(distinct_genre_links(details), "imdb_id")
+    return joined.groupBy("genero").agg(
+        F.avg(F.col("media_votos").cast("double")).alias("media_avaliacao"),
+        F.sum("quantidade_votos").cast("bigint").alias("total_votos"),
+    )
+
+
+RATING_BY_GENRE_SQL = f"""
+WITH r AS (SELECT DISTINCT imdb_id, media_votos, quantidade_votos FROM ({TRUSTED_CREDITS_VIEW_SQL})),
+g AS (SELECT DISTINCT imdb_id, genero FROM (SELECT imdb_id, unnest(generos) AS genero FROM film_details) WHERE genero IS NOT NULL)
+SELECT g.genero, AVG(CAST(r.media_votos AS DOUBLE)) AS media_avaliacao, CAST(SUM(r.quantidade_votos) AS BIGINT) AS total_votos
+FROM r JOIN g ON r.imdb_id = g.imdb_id GROUP BY g.genero
+"""
+
+
+def rating_by_genre(spark: SparkSession, tables_dir: str, artist: str = DEFAULT_ARTIST) -> DataFrame:
+    """Mean rating and total votes of the artist's films per genre."""
+    return genre_ratings(_artist_credits(spark, tables_dir, artist), read_table(spark, tables_dir, "film_details"))
+
+
+def genre_decade_appearances(credits: DataFrame, details: DataFrame) -> DataFrame:
+    """Distinct credited films per genre and release decade."""
+    films = credits.filter(F.col("lancamento").isNotNull()).select(
+        "imdb_id", (F.col("lancamento") - F.col("lancamento") % 10).cast("int").alias("decada")
+    )
+    joined = films.join(distinct_genre_links(details), "imdb_id")
+    return joined.groupBy("genero", "decada").agg(F.count_distinct("imdb_id").alias("filmes"))
+
+
+APPEARANCES_BY_GENRE_DECADE_SQL = f"""
+WITH f AS (SELECT imdb_id, CAST(lancamento - lancamento % 10 AS INT) AS decada FROM ({TRUSTED_CREDITS_VIEW_SQL}) WHERE lancamento IS NOT NULL),
+g AS (SELECT DISTINCT imdb_id, genero FROM (SELECT imdb_id, unnest(generos) AS genero FROM film_details) WHERE genero IS NOT NULL)
+SELECT g.genero, f.decada, COUNT(DISTINCT f.imdb_id) AS filmes FROM f JOIN g ON f.imdb_id = g.imdb_id GROUP BY g.genero, f.decada
+"""
+
+
+def appearances_by_genre_decade(spark: SparkSession, tables_dir: str, artist: str = DEFAULT_ARTIST) -> DataFrame:
+    """How many of the artist's films fall in each genre and decade."""
+    return genre_decade_appearances(_artist_credits(spark, tables_dir, artist), read_table(spark, tables_dir, "film_details"))
+
