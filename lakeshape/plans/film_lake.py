@@ -111,6 +111,20 @@ def trusted_credits(spark: SparkSession, tables_dir: str, artist: str = DEFAULT_
     return spark.read.parquet(folder)
 
 
+LAND_RAW_CREDITS_SQL = "SELECT * FROM film_credits"
+
+
+def land_raw_credits(
+    spark: SparkSession, tables_dir: str, run_date: str | dt.date = DEFAULT_RUN_DATE, source: str = "input-local"
+) -> DataFrame:
+    """Land the credits as raw text records (twice for the same date, as a rerun) and read them back."""
+    root = work_dir(spark, "film-lake")
+    credits = read_table(spark, tables_dir, "film_credits")
+    for _ in range(2):
+        folder = lake.land_raw(credits, root, source, run_date, sep="|")
+    return lake.read_landed(spark, folder, sep="|")
+
+
 # ---------------------------------------------------------------- trusted details
 
 def details_scalars(details: DataFrame) -> DataFrame:
@@ -485,3 +499,26 @@ def film_lake_end_to_end(
     names = lake.register_folders(spark, folders, database)
     model = {name.split(".", 1)[1]: spark.table(name) for name in names}
     return studio_profit_from_model(model)
+
+
+def _refined_counts_sql() -> str:
+    sources = {
+        "filme": SHARED_JOIN_SQL,
+        "filme_lucro": SHARED_JOIN_SQL,
+        "filme_score": SHARED_JOIN_SQL,
+        "genero": GENRE_DIMENSION_SQL,
+        "produtora": STUDIO_DIMENSION_SQL,
+        "filme_genero": FILM_GENRE_BRIDGE_SQL,
+        "filme_produtora": FILM_STUDIO_BRIDGE_SQL,
+    }
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, (SELECT COUNT(*) FROM ({sql})) AS rows" for name, sql in sources.items()
+    )
+
+
+REFINED_ZONE_WRITE_SQL = _refined_counts_sql()
+REGISTER_ZONE_TABLES_SQL = REFINED_ZONE_WRITE_SQL
+REFINED_RERUN_SAME_DATE_SQL = (
+    f"SELECT DATE '2024-01-15' AS run_date, table_name, rows FROM ({REFINED_ZONE_WRITE_SQL}) "
+    f"UNION ALL SELECT DATE '2024-01-16' AS run_date, table_name, rows FROM ({REFINED_ZONE_WRITE_SQL})"
+)

@@ -145,6 +145,15 @@ def publish_database(spark: SparkSession, tables_dir: str, database: str = "ecom
     return catalog.publish_database(spark, database, _marketplace(spark, tables_dir), location)
 
 
+DESCRIBE_TABLES_SQL = """
+SELECT table_name, CAST(ordinal_position AS INT) AS position, column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double' WHEN 'INTEGER' THEN 'int'
+                      WHEN 'BIGINT' THEN 'bigint' ELSE lower(data_type) END AS data_type
+FROM information_schema.columns
+WHERE table_name IN ('shop_orders', 'order_lines', 'order_payments', 'shoppers', 'catalog_products')
+"""
+
+
 def describe_tables(spark: SparkSession, tables_dir: str, database: str = "ecommerce") -> DataFrame:
     """Columns and types of the published marketplace tables (creation statements checked too)."""
     publish_database(spark, tables_dir, database)

@@ -32,6 +32,9 @@ CSV_READ_OPTIONS = {
     "quote": '"',
     "multiLine": "true",
     "mode": "FAILFAST",
+    # Only an unquoted empty field is null; a quoted "" stays empty text. The
+    # reader maps empty fields to this marker first, so it must never be real data.
+    "nullValue": "\u0000",
 }
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
