@@ -144,17 +144,23 @@ def studio_table(details: DataFrame) -> DataFrame:
     return array_dimension(details, "produtoras", "produtora", "id_produtora")
 
 
-def details_trusted(details: DataFrame) -> dict[str, DataFrame]:
-    """Nested records to five trusted tables: scalars, two dimensions, two bridges."""
+def details_trusted(details: DataFrame, numbered_links: bool = True) -> dict[str, DataFrame]:
+    """Nested records to five trusted tables: scalars, two dimensions, two bridges.
+
+    ``numbered_links=False`` leaves out the bridges' own link ids, for callers
+    that only follow the links.
+    """
     genero = genre_table(details)
     produtora = studio_table(details)
+    genre_link = "id_filme_genero" if numbered_links else None
+    studio_link = "id_filme_produtora" if numbered_links else None
     return {
         "dados_filme": details_scalars(details),
         "genero": genero,
-        "filme_genero": array_bridge(details, "imdb_id", "generos", genero, "genero", "id_genero", "id_filme_genero"),
+        "filme_genero": array_bridge(details, "imdb_id", "generos", genero, "genero", "id_genero", genre_link),
         "produtora": produtora,
         "filme_produtora": array_bridge(
-            details, "imdb_id", "produtoras", produtora, "produtora", "id_produtora", "id_filme_produtora"
+            details, "imdb_id", "produtoras", produtora, "produtora", "id_produtora", studio_link
         ),
     }
 
@@ -251,7 +257,7 @@ def titles_table(joined: DataFrame) -> DataFrame:
     return joined.select("imdb_id", "titulo", "lancamento", "duracao_minutos", F.col("nomeArtista").alias("ator"))
 
 
-def profit_table(joined: DataFrame) -> DataFrame:
+def profit_table(joined: DataFrame, numbered: bool = True) -> DataFrame:
     """``filme_lucro``: budget, revenue, 64-bit profit and profit percentage, numbered."""
     lucro = F.col("receita").cast("bigint") - F.col("orcamento").cast("bigint")
     rows = joined.select(
@@ -261,24 +267,34 @@ def profit_table(joined: DataFrame) -> DataFrame:
         lucro.alias("lucro"),
         (F.try_divide(lucro.cast("double"), F.col("orcamento").cast("double")) * 100).cast("float").alias("percent_lucro"),
     )
+    if not numbered:
+        return rows
     order = [F.col("imdb_id").asc_nulls_first(), F.col("receita").asc_nulls_first(), F.col("orcamento").asc_nulls_first()]
     return sequence_ids(rows, order, "id_filme_lucro")
 
 
-def score_table(joined: DataFrame) -> DataFrame:
+def score_table(joined: DataFrame, numbered: bool = True) -> DataFrame:
     """``filme_score``: popularity, mean rating and votes of each joined row, numbered."""
     rows = joined.select("imdb_id", "popularidade", "media_votos", "quantidade_votos")
+    if not numbered:
+        return rows
     order = [F.col(c).asc_nulls_first() for c in rows.columns]
     return sequence_ids(rows, order, "id_filme_score")
 
 
-def refined_model(trusted: Mapping[str, DataFrame], credits: DataFrame) -> dict[str, DataFrame]:
-    """The seven refined tables from the trusted detail tables and trusted credits."""
+def refined_model(
+    trusted: Mapping[str, DataFrame], credits: DataFrame, numbered: bool = True
+) -> dict[str, DataFrame]:
+    """The seven refined tables from the trusted detail tables and trusted credits.
+
+    ``numbered=False`` skips the profit and score tables' own ids (each a
+    distributed numbering pass) for callers that join by title id only.
+    """
     joined = shared_join(trusted["dados_filme"], credits)
     return {
         "filme": titles_table(joined),
-        "filme_lucro": profit_table(joined),
-        "filme_score": score_table(joined),
+        "filme_lucro": profit_table(joined, numbered),
+        "filme_score": score_table(joined, numbered),
         "genero": trusted["genero"],
         "produtora": trusted["produtora"],
         "filme_genero": trusted["filme_genero"],
@@ -379,7 +395,8 @@ def film_wide_dataset(spark: SparkSession, tables_dir: str, artist: str = DEFAUL
     """The dashboard's wide dataset over the refined model."""
     details = read_table(spark, tables_dir, "film_details")
     credits = credits_trusted(read_table(spark, tables_dir, "film_credits"), artist)
-    return wide_dataset(refined_model(details_trusted(details), credits))
+    model = refined_model(details_trusted(details, numbered_links=False), credits, numbered=False)
+    return wide_dataset(model)
 
 
 # ---------------------------------------------------------------- zone runs
