@@ -202,7 +202,7 @@ def reviews_document_round_trip(spark: SparkSession, tables_dir: str) -> DataFra
     reviews = read_table(spark, tables_dir, "product_reviews").select(*REVIEW_COLUMNS)
     collection = work_dir(spark, "reviews-collection")
     documents.write_documents(reviews, collection)
-    schema = reviews.schema.add("_id", "string")
+    schema = documents.with_store_id(reviews.schema)
     return documents.read_documents(spark, collection, schema).select(*REVIEW_COLUMNS)
 
 
