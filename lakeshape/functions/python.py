@@ -7,7 +7,10 @@ callers who need Python and must agree with the built-ins value for value.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -47,3 +50,7 @@ def apply_scalar(c: Column | str, fn, return_type=StringType()) -> Column:
         return values.map(fn, na_action="ignore")
 
     return F.pandas_udf(run, return_type)(F.col(c) if isinstance(c, str) else c)
+
+
+# Ship this module's worker-side functions by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,9 +11,11 @@ array is ever assembled in memory.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -140,3 +142,7 @@ def files_behind(df: DataFrame) -> DataFrame:
     return df.select(F.col("_metadata.file_path").alias("file")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("file").cast("int").alias("files")
     )
+
+
+# Ship this module's worker-side functions by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

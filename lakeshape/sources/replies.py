@@ -18,6 +18,7 @@ live call:
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -25,6 +26,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -118,3 +120,7 @@ def fetch_replies(
     replies = distinct_keys.repartition(concurrency).mapInPandas(_call_service(kind, transport), schema)
     return replies.select(F.xxhash64("request_kind", "request_key", "fetched_at").alias("request_id"), *replies.columns)
 
+
+
+# Ship this module's worker-side functions by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
