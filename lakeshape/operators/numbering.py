@@ -38,16 +38,19 @@ def sequence_ids(
     """Add ``name``: ids 1..n without gaps, following the sort ``order_by``.
 
     ``order_by`` holds sort expressions such as ``F.col("a").asc_nulls_first()``.
-    ``partitions`` defaults to ``spark.sql.shuffle.partitions``.
+    Without ``partitions`` the range count follows the session's shuffle
+    settings and adaptive execution may merge neighbouring small ranges,
+    which keeps their order and so the numbering.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
     spread = df.withColumn(_SPREAD, F.monotonically_increasing_id())
+    range_keys = [*order_by, F.col(_SPREAD).asc()]
+    ranged = spread.repartitionByRange(partitions, *range_keys) if partitions else spread.repartitionByRange(*range_keys)
     laid_out = (
-        spread.repartitionByRange(n_parts, *order_by, F.col(_SPREAD).asc())
-        .sortWithinPartitions(*order_by, F.col(_SPREAD).asc())
+        ranged
+        .sortWithinPartitions(*range_keys)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("bigint"), 33))
         .drop(_SPREAD)

@@ -130,3 +130,17 @@ def test_band_counts_skip_nulls_and_empty_bands(spark):
     df = spark.createDataFrame([(0,), (1,), (3,), (9,), (None,)], "n int")
     got = {r.band: r.rows for r in band_counts(df, F.col("n"), [("low", 0, 1), ("mid", 2, 4), ("x", 5, 6), ("hi", 7, None)]).collect()}
     assert got == {"low": 2, "mid": 1, "hi": 1}
+
+
+def test_sequence_ids_with_adaptive_range_count(spark):
+    rows = [(i, f"n{(i * 37) % 101}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, name string").repartition(5)
+    order = [F.col("name").desc(), F.col("k").asc()]
+    expected = {r.k: r.seq for r in df.withColumn("seq", F.row_number().over(Window.orderBy(*order))).collect()}
+    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    try:
+        ours = {r.k: r.seq for r in sequence_ids(df, order, "seq").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    assert ours == expected
