@@ -248,8 +248,20 @@ def film_studio_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- refined model
 
 def shared_join(dados_filme: DataFrame, credits: DataFrame) -> DataFrame:
-    """Details fully joined with credits on the title id (one coalesced key, m x n rows)."""
-    return dados_filme.join(credits, "imdb_id", "full_outer")
+    """Details fully joined with credits on the title id (one coalesced key, m x n rows).
+
+    Written as the matched pairs (an inner join, which adaptive execution can
+    split when one title holds many credits, or broadcast when a side is
+    small) plus the rows of each side whose title the other side lacks (anti
+    joins against the other side's distinct titles). A plain full outer join
+    would keep every row of a hot title in a single task.
+    """
+    matched = dados_filme.join(credits, "imdb_id", "inner")
+    details_only = dados_filme.join(credits.select("imdb_id").distinct(), "imdb_id", "left_anti")
+    credits_only = credits.join(dados_filme.select("imdb_id").distinct(), "imdb_id", "left_anti")
+    return matched.unionByName(details_only, allowMissingColumns=True).unionByName(
+        credits_only, allowMissingColumns=True
+    )
 
 
 def titles_table(joined: DataFrame) -> DataFrame:
