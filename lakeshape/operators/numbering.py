@@ -10,7 +10,10 @@ partition's starting offset, and ``id = offset + position + 1``.
 
 Rows that tie on every sort key get distinct ids in an arbitrary order. The
 input's own row id is used as a last range key, so even a huge group of
-identical keys is spread over many partitions instead of landing in one.
+identical keys (or of identical copies) is spread over many partitions
+instead of landing in one. Each input partition is first sorted by its row
+contents, so a recomputed map task hands out the same row ids and sends every
+row to the same range as the first attempt.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, MapType, StructField, StructType, VariantType
 
 from lakeshape.session import checkpoint_root
 
@@ -45,7 +48,8 @@ def sequence_ids(
     spark = df.sparkSession
     checkpoint_root(spark)
     columns = df.columns
-    spread = df.withColumn(_SPREAD, F.monotonically_increasing_id())
+    sortable = [F.col(f"`{f.name}`") for f in df.schema.fields if not isinstance(f.dataType, (MapType, VariantType))]
+    spread = df.sortWithinPartitions(*sortable).withColumn(_SPREAD, F.monotonically_increasing_id())
     range_keys = [*order_by, F.col(_SPREAD).asc()]
     ranged = spread.repartitionByRange(partitions, *range_keys) if partitions else spread.repartitionByRange(*range_keys)
     laid_out = (
