@@ -306,3 +306,29 @@ def appearances_by_genre_decade(spark: SparkSession, tables_dir: str, artist: st
     """How many of the artist's films fall in each genre and decade."""
     return genre_decade_appearances(_artist_credits(spark, tables_dir, artist), read_table(spark, tables_dir, "film_details"))
 
+
+
+def genre_profit(details: DataFrame) -> DataFrame:
+    """Per genre over film records: films, total and mean profit, and loss-making records."""
+    pairs = genre_pairs(film_records(details), "imdb_id", "lucro")
+    return pairs.groupBy("genero").agg(
+        F.count_distinct("imdb_id").alias("filmes"),
+        F.sum("lucro").cast("bigint").alias("lucro_total"),
+        F.avg("lucro").alias("lucro_medio"),
+        F.count_if(F.col("lucro") < 0).alias("com_prejuizo"),
+    )
+
+
+GENRE_PROFIT_SUMMARY_SQL = """
+WITH records AS (SELECT DISTINCT * FROM film_details),
+pairs AS (SELECT imdb_id, CAST(receita AS BIGINT) - CAST(orcamento AS BIGINT) AS lucro,
+                 unnest(list_distinct(generos)) AS genero FROM records)
+SELECT genero, COUNT(DISTINCT imdb_id) AS filmes, CAST(SUM(lucro) AS BIGINT) AS lucro_total,
+       AVG(lucro) AS lucro_medio, COUNT(*) FILTER (WHERE lucro < 0) AS com_prejuizo
+FROM pairs WHERE genero IS NOT NULL GROUP BY genero
+"""
+
+
+def genre_profit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How profitable each genre is, and how often its films lose money."""
+    return genre_profit(read_table(spark, tables_dir, "film_details"))

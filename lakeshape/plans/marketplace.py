@@ -280,3 +280,35 @@ def order_value_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )
+
+
+def seller_months(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller and purchase month: lines sold, distinct orders and line value.
+
+    Sellers are heavily skewed; the counts and sums combine map-side and the
+    distinct-order count first groups by (seller, month, order), so a hot
+    seller never lands whole in one task.
+    """
+    dated = distinct_orders(orders, "order_purchase_timestamp").select(
+        "order_id", F.date_trunc("month", parse_timestamp_ntz("order_purchase_timestamp")).cast("date").alias("month")
+    )
+    joined = lines.select("order_id", "seller_id", "price").join(dated, "order_id")
+    return joined.groupBy("seller_id", "month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("price").alias("value"),
+    )
+
+
+SELLER_VALUE_BY_MONTH_SQL = """
+WITH o AS (SELECT DISTINCT order_id,
+                  CAST(date_trunc('month', strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S')) AS DATE) AS month
+           FROM shop_orders)
+SELECT l.seller_id, o.month, COUNT(*) AS lines, COUNT(DISTINCT l.order_id) AS orders, SUM(l.price) AS value
+FROM order_lines l JOIN o ON l.order_id = o.order_id GROUP BY l.seller_id, o.month
+"""
+
+
+def seller_value_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales of each seller: lines, orders and value."""
+    return seller_months(read_table(spark, tables_dir, "order_lines"), read_table(spark, tables_dir, "shop_orders"))

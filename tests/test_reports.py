@@ -8,6 +8,8 @@ from conftest import assert_matches_sql, tables_dir
 from lakeshape.plans import customers, enrichment, film_lake, film_metrics, marketplace, names, quality, storage, warehouse
 
 CASES = [
+    (marketplace.seller_value_by_month, marketplace.SELLER_VALUE_BY_MONTH_SQL),
+    (film_metrics.genre_profit_summary, film_metrics.GENRE_PROFIT_SUMMARY_SQL),
     (customers.age_extremes, customers.AGE_EXTREMES_SQL),
     (film_metrics.appearances_by_genre_decade, film_metrics.APPEARANCES_BY_GENRE_DECADE_SQL),
     (film_metrics.appearances_by_studio, film_metrics.APPEARANCES_BY_STUDIO_SQL),
