@@ -51,13 +51,14 @@ def write_zone(
 ) -> dict[str, str]:
     """Write each table under ``root/yyyy/MM/dd/<name>``, replacing only that date.
 
-    ``n_files`` coalesces each table to that many files (a small-table
-    convenience); by default each table keeps its natural partitioning.
+    ``n_files`` shuffles each table into that many files; the upstream scan
+    and filters keep their parallelism (a ``coalesce`` would run them in
+    ``n_files`` tasks). By default each table keeps its natural partitioning.
     """
     paths = {}
     for name, table in tables.items():
         path = dated_path(root, run_date, name)
-        out = table.coalesce(n_files) if n_files else table
+        out = table.repartition(n_files) if n_files else table
         out.write.mode("overwrite").format(fmt).save(path)
         paths[name] = path
     return paths

@@ -36,7 +36,7 @@ def daily_visit_counts(visits: DataFrame, dedup_horizon: str | None = None) -> D
 
 def _snapshot_writer(output_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch_id={batch_id}")
+        batch.repartition(1).write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch_id={batch_id}")
 
     return write
 
