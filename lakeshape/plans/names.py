@@ -80,16 +80,16 @@ def name_reports(names: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def save_partitioned(names: DataFrame, table: str, spread: int = 4) -> None:
+def save_partitioned(names: DataFrame, table: str) -> None:
     """Save as a catalog table partitioned by ``sexo`` and ``ano``.
 
-    Rows of one partition value go to at most ``spread`` writer tasks (a hash
-    of the row picks one), so a popular year neither lands in a single task
-    nor is scattered into a file per input task.
+    The ``rebalance`` hint groups rows by partition value while adaptive
+    execution splits values that are too large for one writer task and merges
+    small ones, so a popular year is written by several tasks and rare years
+    do not scatter into a file per input task.
     """
-    salt = F.abs(F.xxhash64(*names.columns)) % spread
     (
-        names.repartition("sexo", "ano", salt)
+        names.hint("rebalance", "sexo", "ano")
         .write.mode("overwrite")
         .partitionBy("sexo", "ano")
         .saveAsTable(table)
