@@ -27,8 +27,10 @@ from pyspark.sql.types import StructType
 def daily_visit_counts(visits: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
     """Distinct visit ids per calendar day of ``visit_page_date`` (batch or streaming)."""
     if dedup_horizon:
-        visits = visits.withWatermark("visit_page_date", dedup_horizon)
-        unique = visits.dropDuplicates(["visit_id", "visit_page_date"])
+        # Watermarks need a zone-aware timestamp; days are still taken from the zone-less value.
+        timed = visits.withColumn("__event_time", F.col("visit_page_date").cast("timestamp"))
+        watermarked = timed.withWatermark("__event_time", dedup_horizon)
+        unique = watermarked.dropDuplicates(["visit_id", "__event_time"]).drop("__event_time")
     else:
         unique = visits.dropDuplicates(["visit_id"])
     return unique.groupBy(F.to_date("visit_page_date").alias("day")).agg(F.count(F.lit(1)).alias("visits"))
