@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshape.functions.arrays import pluck_field
+from lakeshape.functions.arrays import first_field, pluck_field
 from lakeshape.session import read_table, work_dir
 from lakeshape.sources import files, lake
 from lakeshape.sources.replies import REPLY_SCHEMA, fetch_replies, latest_replies
@@ -54,7 +54,7 @@ def resolve_ids(keys: DataFrame, replies: DataFrame) -> tuple[DataFrame, DataFra
     distinct_keys = keys.select("imdb_id").distinct()
     found = latest_replies(replies, "find").withColumnRenamed("request_key", "imdb_id")
     joined = distinct_keys.join(found, "imdb_id", "left")
-    first_id = F.try_element_at(F.from_json("body", FIND_SCHEMA)["movie_results"], F.lit(1))["id"]
+    first_id = first_field(F.from_json("body", FIND_SCHEMA)["movie_results"], "id")
     reason = (
         F.when(F.col("body").isNull(), F.lit(NO_REPLY))
         .when(~_is_json_object(F.col("body")), F.lit(MALFORMED))
