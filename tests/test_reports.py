@@ -125,3 +125,11 @@ def test_end_to_end_profit_needs_one_record_per_title(spark):
     expected = {r.produtora: r.filmes for r in film_metrics.profit_by_studio(spark, folder).collect()}
     # Title counts per studio never depend on which record lists the studio, so they agree even here.
     assert got == expected
+
+
+def test_every_kind_of_view_serves_the_same_orders(spark):
+    folder = tables_dir("sf0.01")
+    served = storage.views_over_orders(spark, folder)
+    expected = sorted(served.collect())
+    for name, frame in storage.views_agree(spark).items():
+        assert sorted(frame.collect()) == expected, name
