@@ -20,6 +20,7 @@ from lakeshape.sources.files import read_csv_text, write_csv
 
 
 def as_date(run_date: str | dt.date) -> dt.date:
+    """A run date given as ``date`` or ISO text, as a ``date``."""
     return run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
 
 

@@ -28,6 +28,7 @@ CREDITS_TEXT_SCHEMA = ", ".join(f"{name} string" for name in CREDIT_COLUMNS)
 
 
 def landing_folder(root: str, source: str, run_date: str | dt.date) -> str:
+    """The dated Raw folder ``root/Raw/<source>/yyyy/MM/dd`` the stream lands into."""
     return dated_path(f"{root.rstrip('/')}/Raw/{source}", run_date)
 
 
