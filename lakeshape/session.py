@@ -21,8 +21,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's reliable checkpoint directory, set from config if needed."""
-    sc = spark.sparkContext
+    """The session's reliable checkpoint directory, set from config if needed.
+
+    A Spark Connect session has no local ``SparkContext``; there the server's
+    ``spark.checkpoint.dir`` setting is used as is.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster") from None
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
