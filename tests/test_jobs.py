@@ -217,3 +217,39 @@ def test_streaming_dedup_horizon_gives_the_same_counts_within_the_horizon(spark)
     visits.start_daily_visits(spark, watched, schema, f"{root}/out", f"{root}/cp", dedup_horizon="30 days").awaitTermination()
     got = {r.day: r.visits for r in visits.read_daily_visits(spark, f"{root}/out").collect()}
     assert got == {dt.date(2022, 3, 1): 2, dt.date(2022, 3, 2): 1}
+
+
+def test_streaming_landing_lands_each_record_once_across_a_restart(spark):
+    row = dict.fromkeys(landing.CREDIT_COLUMNS, "")
+    records = [tuple(dict(row, id=f"tt{i}", nomeArtista="Ana Lia" if i % 2 else None, notaMedia="\\N", profissao=" actor, ")[c]
+                     for c in landing.CREDIT_COLUMNS) for i in range(6)]
+    schema = landing.CREDITS_TEXT_SCHEMA
+    root = work_dir(spark, "stream-landing")
+    watched = f"{root}/in"
+    spark.createDataFrame([], schema).write.csv(watched)
+
+    def run():
+        landing.start_landing(spark, watched, f"{root}/lake", f"{root}/cp", "2024-01-15").awaitTermination()
+
+    for chunk in (records[:3], records[3:]):
+        files.write_csv(spark.createDataFrame(chunk, schema).coalesce(1), watched, sep="|", mode="append")
+        run()
+    run()
+    landed = landing.read_landed_credits(spark, f"{root}/lake", "2024-01-15")
+    assert sorted(landed.collect(), key=repr) == sorted(spark.createDataFrame(records, schema).collect(), key=repr)
+
+
+def test_enrichment_run_writes_its_artefacts(spark):
+    credit_columns = ", ".join(f"{c} string" for c in landing.CREDIT_COLUMNS)
+    row = dict.fromkeys(landing.CREDIT_COLUMNS, "x")
+    credits = spark.createDataFrame(
+        [tuple(dict(row, id=i, nomeArtista="Ana Lia")[c] for c in landing.CREDIT_COLUMNS) for i in ("tt1", "tt4", "tt1")],
+        credit_columns,
+    )
+    paths = enrichment.run_enrichment(credits, replies_frame(spark), work_dir(spark, "enrich-test"), "2024-01-15", "Ana Lia")
+    assert paths["keys"].endswith("Raw/film-service/txt/2024/01/15/imdb_ids")
+    assert sorted(r.value for r in spark.read.text(paths["keys"]).collect()) == ["tt1", "tt1", "tt4"]
+    header = spark.read.text(paths["resolved"]).filter(~F.col("value").rlike("^[0-9]+$")).distinct().collect()
+    assert [r.value for r in header] == ["id_movie"]
+    assert sorted(r.id_movie for r in files.read_csv_inferred(spark, paths["resolved"]).collect()) == [11, 44]
+    assert dict(tuple(r) for r in spark.read.parquet(paths["detail_rejects"]).collect()) == {44: "no title"}
