@@ -177,3 +177,17 @@ def test_atomic_append_reports_failure_and_leaves_the_table_unchanged(spark):
     assert jdbc.read_table(spark, url, "shop.t2", DERBY).count() == 2
     assert jdbc.append_atomic(spark, good, url, "shop.t1", DERBY)[:2] == (2, True)
     assert jdbc.read_table(spark, url, "shop.t1", DERBY).count() == 4
+
+
+def test_landing_a_date_again_replaces_only_that_date_and_leaves_no_partial_folders(spark):
+    root = work_dir(spark, "raw-rerun")
+    first = spark.createDataFrame([("1", "a"), ("2", "b")], "id string, v string")
+    lake.land_raw(first, root, "input-local", "2024-01-15")
+    lake.land_raw(first, root, "input-local", "2024-01-16")
+    lake.land_raw(spark.createDataFrame([("9", "z")], "id string, v string"), root, "input-local", "2024-01-15")
+    day_one = lake.read_landed(spark, lake.dated_path(f"{root}/Raw/input-local", "2024-01-15"))
+    day_two = lake.read_landed(spark, lake.dated_path(f"{root}/Raw/input-local", "2024-01-16"))
+    assert [tuple(r) for r in day_one.collect()] == [("9", "z")]
+    assert sorted(tuple(r) for r in day_two.collect()) == [("1", "a"), ("2", "b")]
+    leftovers = [d for d, _, _ in os.walk(local_path(root)) if os.path.basename(d).startswith("_temporary")]
+    assert leftovers == []
