@@ -183,7 +183,7 @@ def run_enrichment(
     }
     files.write_key_list(keys, "imdb_id", paths["keys"], mode="overwrite")
     files.write_csv(resolved.select("id_movie"), paths["resolved"], mode="overwrite")
-    files.write_json_array(details, paths["details"], shards=shards, key="imdb_id", mode="overwrite")
+    files.write_json_array(details, paths["details"], shards=shards, mode="overwrite")
     id_rejects.write.mode("overwrite").parquet(paths["id_rejects"])
     detail_rejects.write.mode("overwrite").parquet(paths["detail_rejects"])
     return paths

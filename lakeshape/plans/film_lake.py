@@ -176,7 +176,7 @@ def run_trusted_details(
 def land_details(details: DataFrame, root: str, run_date: str | dt.date, shards: int = 8) -> str:
     """Land detail records as JSON array files under ``root/Raw/details/json/yyyy/MM/dd``."""
     target = lake.dated_path(f"{root.rstrip('/')}/Raw/details/json", run_date)
-    files.write_json_array(details, target, shards=shards, key="imdb_id", mode="overwrite")
+    files.write_json_array(details, target, shards=shards, mode="overwrite")
     return target
 
 

@@ -85,7 +85,7 @@ DETAILS_JSON_ARRAY_EXPORT_SQL = "SELECT * FROM film_details"
 def details_json_array_export(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
     """Write detail records as at most ``shards`` JSON array files and read them back."""
     folder = work_dir(spark, "json-arrays")
-    files.write_json_array(read_table(spark, tables_dir, "film_details"), folder, shards=shards, key="imdb_id")
+    files.write_json_array(read_table(spark, tables_dir, "film_details"), folder, shards=shards)
     return files.read_json_array(spark, folder, DETAILS_SCHEMA)
 
 

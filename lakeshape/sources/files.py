@@ -109,7 +109,8 @@ def write_json_array(df: DataFrame, path: str, shards: int = 8, key: str | None
     """Write records as JSON arrays: at most ``shards`` files, one array per file.
 
     Null fields are written as null and non-ASCII text is kept as is.
-    Records are spread over the shards by a hash of ``key``, or round robin.
+    Records are dealt round robin by default, which keeps the files even
+    however the records repeat; ``key`` instead sends equal keys to one file.
     """
     value = F.to_json(F.struct(*[df[c] for c in df.columns]), {"ignoreNullFields": "false"}).alias("value")
     if key is None:
