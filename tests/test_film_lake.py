@@ -20,6 +20,7 @@ CREDIT_COLUMNS = (
 
 
 def details_rows():
+    # Made-up film records for the test.
     return [
         # Revenue above 32 bits and a budget of 1.
         ("tt1", "en", 10.0, ["Drama", "Comedy"], ["A", "B", "C"], 1, 3_000_000_000),
@@ -41,6 +42,7 @@ def credit(title_id, artist, year="1990", minutes="100", rating="7.5", votes="10
 
 
 def credits_rows():
+    # Made-up credits of a made-up artist for the test.
     return [
         credit("tt1", "Ana Lia"),
         credit("tt1", "Ana Lia"),  # a repeated credit repeats the film

@@ -34,6 +34,7 @@ def test_item_dimension_pairs_every_line_with_every_payment(spark):
 
 
 def test_customer_dimension_makes_prefix_numeric_and_fails_on_junk(spark):
+    # Made-up shoppers for the test.
     schema = "customer_id string, customer_unique_id string, customer_zip_code_prefix string, customer_city string, customer_state string"
     ok = spark.createDataFrame([("c1", "u1", "01310", " são paulo ", "SP")], schema)
     assert [tuple(r) for r in warehouse.customer_dimension(ok).collect()] == [("c1", "u1", 1310, " são paulo ", "SP")]
@@ -122,6 +123,7 @@ def fake_service(replies):
 
 
 def test_live_enrichment_stores_replies_then_parses_them(spark):
+    # Made-up credits of a made-up artist for the test.
     credit_columns = ", ".join(f"{c} string" for c in landing.CREDIT_COLUMNS)
     row = dict.fromkeys(landing.CREDIT_COLUMNS, "x")
     credits = spark.createDataFrame(
@@ -138,6 +140,7 @@ def test_live_enrichment_stores_replies_then_parses_them(spark):
 
 
 def test_name_typing_and_reports(spark):
+    # Made-up name-frequency rows for the test, with junk counts and years.
     raw = spark.createDataFrame(
         [("maria", "F", "10", "1990"), ("Straße", "F", " 12.0 ", "1990"), ("JOAO", "M", "n/d", "199x"),
          ("ana", "f", "7", None), ("ANA", "F", "12", "1980"), (" jo ", None, "", "2000")],
