@@ -20,7 +20,7 @@ from lakeshape.functions.python import python_upper
 from lakeshape.operators.quality import band_counts, quarantine
 from lakeshape.operators.ranking import best_row_per_group
 from lakeshape.session import read_table, work_dir
-from lakeshape.sources import files
+from lakeshape.sources import catalog, files
 
 DEFAULT_TABLE = "frequencia_nomes"
 # Name-length bands: label, shortest and longest length (inclusive).
@@ -80,20 +80,9 @@ def name_reports(names: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def save_partitioned(names: DataFrame, table: str) -> None:
-    """Save as a catalog table partitioned by ``sexo`` and ``ano``.
-
-    The ``rebalance`` hint groups rows by partition value while adaptive
-    execution splits values that are too large for one writer task and merges
-    small ones, so a popular year is written by several tasks and rare years
-    do not scatter into a file per input task.
-    """
-    (
-        names.hint("rebalance", "sexo", "ano")
-        .write.mode("overwrite")
-        .partitionBy("sexo", "ano")
-        .saveAsTable(table)
-    )
+def save_partitioned(names: DataFrame, table: str, fmt: str = "parquet") -> None:
+    """Save the typed rows as a catalog table partitioned by ``sexo`` and ``ano``."""
+    catalog.save_partitioned(names, table, ["sexo", "ano"], fmt)
 
 
 def run_name_frequency(

@@ -126,9 +126,7 @@ def partitioned_orders_write(spark: SparkSession, tables_dir: str, table: str =
     orders = read_table(spark, tables_dir, "shop_orders")
     with_year = orders.withColumn("year", F.year(parse_timestamp_ntz("order_purchase_timestamp")).cast("int"))
     qualified = f"`{database}`.`{table}`"
-    # Rebalanced by the partition columns: hot statuses are split across writers, rare ones merged.
-    rebalanced = with_year.hint("rebalance", "order_status", "year")
-    rebalanced.write.mode("overwrite").partitionBy("order_status", "year").saveAsTable(qualified)
+    catalog.save_partitioned(with_year, qualified, ["order_status", "year"])
     return spark.table(qualified).groupBy("order_status", "year").agg(F.count(F.lit(1)).alias("rows"))
 
 

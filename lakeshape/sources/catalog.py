@@ -70,3 +70,20 @@ def global_view(spark: SparkSession, name: str) -> DataFrame:
 def table_rows(df: DataFrame) -> DataFrame:
     """Row count of one table as a one-row frame."""
     return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
+def save_partitioned(df: DataFrame, table: str, keys: list[str] | tuple[str, ...], fmt: str = "parquet") -> None:
+    """Save ``df`` as a catalog table partitioned by ``keys``, replacing an earlier copy.
+
+    The ``rebalance`` hint groups rows by the partition columns while adaptive
+    execution splits values too large for one writer task and merges small
+    ones, so a popular value is written by several tasks and rare values do
+    not scatter into a file per input task.
+    """
+    (
+        df.hint("rebalance", *keys)
+        .write.mode("overwrite")
+        .format(fmt)
+        .partitionBy(*keys)
+        .saveAsTable(table)
+    )

@@ -191,3 +191,16 @@ def test_landing_a_date_again_replaces_only_that_date_and_leaves_no_partial_fold
     assert sorted(tuple(r) for r in day_two.collect()) == [("1", "a"), ("2", "b")]
     leftovers = [d for d, _, _ in os.walk(local_path(root)) if os.path.basename(d).startswith("_temporary")]
     assert leftovers == []
+
+
+def test_partitioned_json_table_reads_back_with_one_folder_per_value(spark):
+    location = work_dir(spark, "partitioned_test")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS partitioned_test LOCATION '{location}'")
+    rows = [("ANA", "F", 10, dt.date(1990, 1, 1)), ("RUI", "M", 3, None), ("ANA", "F", 10, dt.date(1990, 1, 1)), ("EVA", None, 1, dt.date(1880, 1, 1))]
+    df = spark.createDataFrame(rows, "nome string, sexo string, total int, ano date")
+    catalog.save_partitioned(df, "partitioned_test.names", ["sexo", "ano"], fmt="json")
+    back = spark.table("partitioned_test.names").select("nome", "sexo", "total", "ano")
+    assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+    folders = {os.path.relpath(d, local_path(location)) for d, _, names in os.walk(local_path(location)) if any(n.startswith("part-") for n in names)}
+    assert folders == {"names/sexo=F/ano=1990-01-01", "names/sexo=M/ano=__HIVE_DEFAULT_PARTITION__",
+                       "names/sexo=__HIVE_DEFAULT_PARTITION__/ano=1880-01-01"}
