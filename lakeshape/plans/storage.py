@@ -297,6 +297,7 @@ def load_warehouse(
     One status row per table: rows appended (0 when its append failed) and
     whether it committed. A failing table is reported and the others still load.
     """
+    jdbc.ensure_schema(spark, url, schema, properties)
     results = []
     for name, table in build_warehouse(sources).items():
         written, loaded, _ = jdbc.append_atomic(spark, table, url, f"{schema}.{name}", properties)
