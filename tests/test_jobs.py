@@ -256,3 +256,11 @@ def test_enrichment_run_writes_its_artefacts(spark):
     assert [r.value for r in header] == ["id_movie"]
     assert sorted(r.id_movie for r in files.read_csv_inferred(spark, paths["resolved"]).collect()) == [11, 44]
     assert dict(tuple(r) for r in spark.read.parquet(paths["detail_rejects"]).collect()) == {44: "no title"}
+
+
+def test_approximate_names_per_year_stay_within_five_percent(spark, data_dir):
+    typed = names.typed_names(spark.read.parquet(f"{data_dir}/name_counts.parquet"))
+    exact = {r.ano: r.n for r in typed.filter(F.col("ano").isNotNull()).groupBy("ano").agg(F.count_distinct("nome").alias("n")).collect()}
+    estimated = {r.ano: r.distinct_names for r in names.approx_names_per_year(typed).collect()}
+    assert estimated.keys() == exact.keys()
+    assert all(abs(estimated[year] - exact[year]) <= 0.05 * exact[year] for year in exact)
