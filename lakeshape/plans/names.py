@@ -86,12 +86,20 @@ def save_partitioned(names: DataFrame, table: str, fmt: str = "parquet") -> None
 
 
 def run_name_frequency(
-    spark: SparkSession, input_path: str, table: str = DEFAULT_TABLE, sep: str = ","
+    spark: SparkSession, input_path: str, table: str = DEFAULT_TABLE, sep: str = ",", report_dir: str | None = None
 ) -> dict[str, DataFrame]:
-    """Job: raw CSV (header, all text) to typed rows, reports and a partitioned table."""
+    """Job: raw CSV (header, all text) to typed rows, reports and a partitioned table.
+
+    The reports are computed from the saved table; with ``report_dir`` each is
+    also written there as a small Parquet table named after the report.
+    """
     names = typed_names(files.read_csv_text(spark, input_path, sep=sep))
     save_partitioned(names, table)
-    return name_reports(spark.table(table).select("nome", "sexo", "total", "ano"))
+    reports = name_reports(spark.table(table).select("nome", "sexo", "total", "ano"))
+    if report_dir:
+        for name, report in reports.items():
+            report.write.mode("overwrite").parquet(f"{report_dir.rstrip('/')}/{name}")
+    return reports
 
 
 def _scratch_database(spark: SparkSession, label: str) -> str:
@@ -106,7 +114,7 @@ def name_frequency_job(spark: SparkSession, tables_dir: str, table: str = DEFAUL
     raw_folder = work_dir(spark, "names-raw")
     files.write_csv(read_table(spark, tables_dir, "name_counts"), raw_folder)
     qualified = f"{_scratch_database(spark, 'names')}.{table}"
-    run_name_frequency(spark, raw_folder, qualified)
+    run_name_frequency(spark, raw_folder, qualified, report_dir=work_dir(spark, "names-reports"))
     return spark.table(qualified).select("nome", "sexo", "total", "ano")
 
 

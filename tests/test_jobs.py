@@ -264,3 +264,20 @@ def test_approximate_names_per_year_stay_within_five_percent(spark, data_dir):
     estimated = {r.ano: r.distinct_names for r in names.approx_names_per_year(typed).collect()}
     assert estimated.keys() == exact.keys()
     assert all(abs(estimated[year] - exact[year]) <= 0.05 * exact[year] for year in exact)
+
+
+def test_name_frequency_job_writes_table_and_reports(spark):
+    # Made-up raw name rows for the test.
+    raw = spark.createDataFrame([("ana", "F", "5", "1990"), ("ANA", "F", "7", "1990"), ("rui", "M", "n/d", "1991")],
+                                "nome string, sexo string, total string, ano string")
+    folder = work_dir(spark, "names-raw-test")
+    files.write_csv(raw, folder)
+    location = work_dir(spark, "names_job_test")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS names_job_test LOCATION '{location}'")
+    reports_dir = work_dir(spark, "names-reports-test")
+    names.run_name_frequency(spark, folder, "names_job_test.freq", report_dir=reports_dir)
+    assert spark.read.parquet(f"{reports_dir}/rows").first().rows == 3
+    totals = {(r.ano.year, r.sexo): r.total_registros for r in spark.read.parquet(f"{reports_dir}/totals_by_year_sex").collect()}
+    assert totals == {(1990, "F"): 12, (1991, "M"): None}
+    top = [tuple(r) for r in spark.read.parquet(f"{reports_dir}/top_name_per_sex").collect()]
+    assert top == [("F", "ANA", 7, dt.date(1990, 1, 1))]
