@@ -11,7 +11,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakeshape.functions import casts, tax_ids
+from lakeshape.functions import casts, tax_ids, text
 
 NUMBER_TEXT = st.text(alphabet="0123456789.+- \t,a", max_size=12)
 TAX_ID_TEXT = st.text(alphabet="0123456789x.-", min_size=9, max_size=12)
@@ -53,3 +53,23 @@ def test_lenient_int_follows_its_rule(spark, values):
 def test_tax_id_status_follows_its_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string").select(tax_ids.tax_id_status("v").alias("s"))
     assert [r.s for r in df.collect()] == [tax_id_rule(v) for v in values]
+
+
+LIST_TEXT = st.text(alphabet="ab ,\t\n", max_size=15)
+SIZES = st.one_of(st.none(), st.integers(min_value=0, max_value=400).map(lambda n: n / 2))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), LIST_TEXT), min_size=1, max_size=40))
+def test_clean_delimited_follows_split_strip_join(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v string").select(text.clean_delimited("v").alias("c"))
+    expected = [None if v is None else ", ".join(item.strip() for item in v.split(",")) for v in values]
+    assert [r.c for r in df.collect()] == expected
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(SIZES, SIZES, SIZES), min_size=1, max_size=40))
+def test_dimensions_follow_python_formatting(spark, rows):
+    df = spark.createDataFrame(rows, "w double, h double, l double").select(text.format_dimensions("w", "h", "l").alias("d"))
+    expected = ["x".join("nan" if v is None else f"{v:.0f}" for v in row) for row in rows]
+    assert [r.d for r in df.collect()] == expected
