@@ -37,7 +37,7 @@ def describe_tables(spark: SparkSession, database: str, names: list[str] | None
     names = names or sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)
     rows = []
     for name in names:
-        for position, column in enumerate(spark.catalog.listColumns(name, database), start=1):
+        for position, column in enumerate(spark.catalog.listColumns(f"{database}.{name}"), start=1):
             rows.append((name, position, column.name, column.dataType))
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
