@@ -15,7 +15,7 @@ gathered in one task. Each report has DuckDB reference SQL beside it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.functions.arrays import distinct_present_elements
@@ -332,3 +332,46 @@ FROM pairs WHERE genero IS NOT NULL GROUP BY genero
 def genre_profit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How profitable each genre is, and how often its films lose money."""
     return genre_profit(read_table(spark, tables_dir, "film_details"))
+
+
+# Budget bands of the dashboard: label and lower bound (inclusive); each band ends where the next starts.
+BUDGET_BANDS = (("sem orcamento", 0), ("ate 1M", 1), ("1M-10M", 1_000_000), ("10M-50M", 10_000_000), ("50M+", 50_000_000))
+
+
+def budget_band(budget: Column) -> Column:
+    """The label of the band a budget falls in; null budget gives null."""
+    label = None
+    for name, low in reversed(BUDGET_BANDS):
+        test = budget >= low
+        label = F.when(test, F.lit(name)) if label is None else label.when(test, F.lit(name))
+    return label
+
+
+def genre_budget_profit(details: DataFrame) -> DataFrame:
+    """Per genre and budget band over film records: titles, total and mean profit."""
+    records = film_records(details).withColumn("faixa_orcamento", budget_band(F.col("orcamento").cast("bigint")))
+    pairs = genre_pairs(records.filter(F.col("faixa_orcamento").isNotNull()), "imdb_id", "lucro", "faixa_orcamento")
+    return pairs.groupBy("genero", "faixa_orcamento").agg(
+        F.count_distinct("imdb_id").alias("filmes"),
+        F.sum("lucro").cast("bigint").alias("lucro_total"),
+        F.avg("lucro").alias("lucro_medio"),
+    )
+
+
+GENRE_BUDGET_BANDS_SQL = """
+WITH records AS (SELECT DISTINCT * FROM film_details),
+banded AS (
+  SELECT imdb_id, CAST(receita AS BIGINT) - CAST(orcamento AS BIGINT) AS lucro, generos,
+         CASE WHEN orcamento >= 50000000 THEN '50M+' WHEN orcamento >= 10000000 THEN '10M-50M'
+              WHEN orcamento >= 1000000 THEN '1M-10M' WHEN orcamento >= 1 THEN 'ate 1M'
+              WHEN orcamento >= 0 THEN 'sem orcamento' END AS faixa_orcamento
+  FROM records),
+pairs AS (SELECT imdb_id, lucro, faixa_orcamento, unnest(list_distinct(generos)) AS genero FROM banded WHERE faixa_orcamento IS NOT NULL)
+SELECT genero, faixa_orcamento, COUNT(DISTINCT imdb_id) AS filmes, CAST(SUM(lucro) AS BIGINT) AS lucro_total, AVG(lucro) AS lucro_medio
+FROM pairs WHERE genero IS NOT NULL GROUP BY genero, faixa_orcamento
+"""
+
+
+def genre_budget_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How genres fare at different budget levels."""
+    return genre_budget_profit(read_table(spark, tables_dir, "film_details"))
