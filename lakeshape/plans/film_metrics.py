@@ -375,3 +375,32 @@ FROM pairs WHERE genero IS NOT NULL GROUP BY genero, faixa_orcamento
 def genre_budget_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How genres fare at different budget levels."""
     return genre_budget_profit(read_table(spark, tables_dir, "film_details"))
+
+
+def studio_year_profit(credits: DataFrame, details: DataFrame) -> DataFrame:
+    """Per studio and release year of the credited films: titles and summed profit.
+
+    Release years come from the credits (a title credited with two years
+    counts in both); profit is summed over each distinct record once per studio.
+    """
+    years = credits.filter(F.col("lancamento").isNotNull()).select("imdb_id", F.col("lancamento").alias("ano")).distinct()
+    pairs = studio_pairs(film_records(details), "imdb_id", "lucro").join(years, "imdb_id")
+    return pairs.groupBy("produtora", "ano").agg(
+        F.count_distinct("imdb_id").alias("filmes"),
+        F.sum("lucro").cast("bigint").alias("lucro_total"),
+    )
+
+
+STUDIO_PROFIT_BY_YEAR_SQL = f"""
+WITH y AS (SELECT DISTINCT imdb_id, lancamento AS ano FROM ({TRUSTED_CREDITS_VIEW_SQL}) WHERE lancamento IS NOT NULL),
+records AS (SELECT DISTINCT * FROM film_details),
+pairs AS (SELECT imdb_id, CAST(receita AS BIGINT) - CAST(orcamento AS BIGINT) AS lucro,
+                 unnest(list_distinct(produtoras)) AS produtora FROM records)
+SELECT p.produtora, y.ano, COUNT(DISTINCT p.imdb_id) AS filmes, CAST(SUM(p.lucro) AS BIGINT) AS lucro_total
+FROM pairs p JOIN y ON p.imdb_id = y.imdb_id WHERE p.produtora IS NOT NULL GROUP BY p.produtora, y.ano
+"""
+
+
+def studio_profit_by_year(spark: SparkSession, tables_dir: str, artist: str = DEFAULT_ARTIST) -> DataFrame:
+    """Studio profit over the release years of the artist's films."""
+    return studio_year_profit(_artist_credits(spark, tables_dir, artist), read_table(spark, tables_dir, "film_details"))

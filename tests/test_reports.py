@@ -8,6 +8,7 @@ from conftest import assert_matches_sql, duckdb_rows, tables_dir
 from lakeshape.plans import customers, enrichment, film_lake, film_metrics, marketplace, names, quality, storage, warehouse
 
 CASES = [
+    (film_metrics.studio_profit_by_year, film_metrics.STUDIO_PROFIT_BY_YEAR_SQL),
     (film_metrics.genre_budget_bands, film_metrics.GENRE_BUDGET_BANDS_SQL),
     (marketplace.seller_value_by_month, marketplace.SELLER_VALUE_BY_MONTH_SQL),
     (film_metrics.genre_profit_summary, film_metrics.GENRE_PROFIT_SUMMARY_SQL),
