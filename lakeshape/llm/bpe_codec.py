@@ -232,7 +232,8 @@ class BytePairEncoding:
 
     def decode(self, encoded: DataFrame, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
         """Add ``decoded``: the bytes that ``ids`` stand for; null ids stand for none."""
-        return encoded.withColumn(decoded, self._decode(F.col(f"`{ids}`")))
+        # With a column operation in between, Spark runs an encoding before it once, not once for each use.
+        return encoded.withColumn(decoded, self._decode(F.coalesce(F.col(f"`{ids}`"), F.lit(b""))))
 
 
 def token_digests(documents: DataFrame, bpe: BytePairEncoding) -> DataFrame:
