@@ -210,7 +210,7 @@ def _differ_at_least(similarity: Similarity):
 
 
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``documents`` (``doc_id, text``, a bigint and a string).
+    """``doc_id, n_shingles, component_id`` and hashes ``group, text_hash`` for every row of ``documents`` (``doc_id, text``, a bigint and a string).
 
     Texts are compared by their sets of ``words``-word n-grams, ASCII letters in
     lower case; sets are linked from a Jaccard similarity of ``percent`` / 100 on.
@@ -267,15 +267,30 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     more = _verified(documents, described, rest, words, similarity)
     groups = connected_components(links.union(more))
 
-    labelled = described.select("doc_id", "size", "set").join(groups, described["set"] == groups["node"], "left").select(
-        "doc_id", "size", F.coalesce("component", "set").alias("group")
+    labelled = described.select("doc_id", "text_hash", "size", "set").join(groups, described["set"] == groups["node"], "left").select(
+        "doc_id", "text_hash", "size", F.coalesce("component", "set").alias("group")
     )
     firsts = labelled.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("first"))
     return labelled.join(firsts, "group", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id")
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"), "group", "text_hash"
     )
 
 
+def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without near duplicates: of each group the one with the smallest id stays.
+
+    Texts without words are in no group and all stay, repeated rows of them once.
+    """
+    by_text = F.xxhash64("text").alias("text_hash")
+    groups = similar_groups(documents, words, percent)
+    first = groups.groupBy(F.coalesce("group", F.xxhash64("doc_id", "text_hash")).alias("group")).agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")).alias("first")
+    )
+    kept = first.select(F.xxhash64("first.doc_id", "first.text_hash").alias("row")).distinct()
+    rows = documents.withColumn("row", F.xxhash64("doc_id", by_text))
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).drop("row")
+
+
 def _verified(documents: DataFrame, described: DataFrame, pairs: DataFrame, words: int, similarity: Similarity) -> DataFrame:
     """Those of the ``pairs`` of sets whose similarity, computed from their texts, reaches the threshold."""
     pairs = pairs.checkpoint()
@@ -293,7 +308,8 @@ def _verified(documents: DataFrame, described: DataFrame, pairs: DataFrame, word
 
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in groups linked by at least 85 percent of their four-word n-grams."""
-    return similar_groups(read_table(spark, tables_dir, "documents"), words=4, percent=85)
+    groups = similar_groups(read_table(spark, tables_dir, "documents"), words=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 # Ship the worker-side functions by value, so executors need no installed copy of the package.
