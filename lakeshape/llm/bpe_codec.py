@@ -36,9 +36,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: White space with the word behind it. No piece has white space after other characters, so none spans two of these.
 CHUNK_PATTERN = r"[{0}]*[^{0}]+|[{0}]+".format(r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000")
 #: These bound a task's memory: entries in the newer half of what it remembers, pieces merged and characters encoded at once.
-REMEMBERED = 250_000
-PIECES_AT_ONCE = 50_000
-CHARS_AT_ONCE = 2_000_000
+REMEMBERED = 100_000
+PIECES_AT_ONCE = 20_000
+CHARS_AT_ONCE = 1_000_000
 #: Merges of a piece in one query. Longer pieces go on in the next one, as a query holds all its steps.
 STEPS_AT_ONCE = 40
 
@@ -121,7 +121,7 @@ class Codec:
         self.split = regex.compile(pattern).findall
         self.chunks = re.compile(CHUNK_PATTERN).findall
         self.known_chunks, self.known_pieces = Memory(), Memory()
-        self.db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "250MB"})
         self.db.register("merge_rows", merges)
         self.db.sql("CREATE TABLE merges AS SELECT * FROM merge_rows")
         # One character for each byte, since a token can be part of a character.
@@ -184,7 +184,7 @@ class Codec:
         return [decoded.get(i, "").encode("latin-1") for i in range(len(encoded))]
 
 
-def _in_portions(values: list, most: int) -> Iterator[list]:
+def _in_portions(values: Iterable, most: int) -> Iterator[list]:
     portion, length = [], 0
     for value in values:
         portion.append(value)
@@ -212,11 +212,11 @@ class BytePairEncoding:
             return held[key]
 
         def encode(texts: pa.Array) -> pa.Array:
-            portions = _in_portions([text or "" for text in texts.to_pylist()], CHARS_AT_ONCE)
+            portions = _in_portions((text.as_py() or "" for text in texts), CHARS_AT_ONCE)
             return pa.array([ids for portion in portions for ids in codec().encode(portion)], pa.binary())
 
         def decode(ids: pa.Array) -> pa.Array:
-            portions = _in_portions([value or b"" for value in ids.to_pylist()], CHARS_AT_ONCE)
+            portions = _in_portions((value.as_py() or b"" for value in ids), CHARS_AT_ONCE)
             return pa.array([data for portion in portions for data in codec().decode(portion)], pa.binary())
 
         self._encode, self._decode = F.arrow_udf(encode, "binary"), F.arrow_udf(decode, "binary")
