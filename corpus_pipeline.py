@@ -54,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     bpe = bpe_codec.BytePairEncoding(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "source", "text")))
+    coded = bpe.round_trip(docs.select("doc_id", "source", "text"))
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return coded.select("doc_id", "source", "ids", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), same.alias("round_trip"))
 

@@ -36,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: White space with the word behind it. No piece has white space after other characters, so none spans two of these.
 CHUNK_PATTERN = r"[{0}]*[^{0}]+|[{0}]+".format(r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000")
 #: These bound a task's memory: entries in the newer half of what it remembers, pieces merged and characters encoded at once.
-REMEMBERED = 100_000
+REMEMBERED = 250_000
 PIECES_AT_ONCE = 20_000
 CHARS_AT_ONCE = 1_000_000
 #: Merges of a piece in one query. Longer pieces go on in the next one, as a query holds all its steps.
@@ -213,13 +213,18 @@ class BytePairEncoding:
 
         def encode(texts: pa.Array) -> pa.Array:
             portions = _in_portions((text.as_py() or "" for text in texts), CHARS_AT_ONCE)
-            return pa.array([ids for portion in portions for ids in codec().encode(portion)], pa.binary())
+            return pa.concat_arrays([pa.array([], pa.binary()), *(pa.array(codec().encode(some), pa.binary()) for some in portions)])
 
         def decode(ids: pa.Array) -> pa.Array:
             portions = _in_portions((value.as_py() or b"" for value in ids), CHARS_AT_ONCE)
-            return pa.array([data for portion in portions for data in codec().decode(portion)], pa.binary())
+            return pa.concat_arrays([pa.array([], pa.binary()), *(pa.array(codec().decode(some), pa.binary()) for some in portions)])
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
 
         self._encode, self._decode = F.arrow_udf(encode, "binary"), F.arrow_udf(decode, "binary")
+        self._both = F.arrow_udf(both, "struct<ids binary, decoded binary>")
 
     def encode(self, documents: DataFrame, text: str = "text", ids: str = "ids") -> DataFrame:
         """Add ``ids``: the whole text's token ids, four bytes each, lowest first. Null and empty texts have none.
@@ -232,13 +237,17 @@ class BytePairEncoding:
 
     def decode(self, encoded: DataFrame, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
         """Add ``decoded``: the bytes that ``ids`` stand for; null ids stand for none."""
-        # With a column operation in between, Spark runs an encoding before it once, not once for each use.
-        return encoded.withColumn(decoded, self._decode(F.coalesce(F.col(f"`{ids}`"), F.lit(b""))))
+        return encoded.withColumn(decoded, self._decode(F.col(f"`{ids}`")))
+
+    def round_trip(self, documents: DataFrame, text: str = "text") -> DataFrame:
+        """Add ``ids`` and ``decoded`` as the two steps above do, in one pass through Python."""
+        coded = documents.withColumn("coded", self._both(F.col(f"`{text}`")))
+        return coded.select(*(F.col(f"`{c}`") for c in documents.columns), "coded.ids", "coded.decoded")
 
 
 def token_digests(documents: DataFrame, bpe: BytePairEncoding) -> DataFrame:
     """Encode all documents, decode the ids again, and describe both by their hashes."""
-    coded = bpe.decode(bpe.encode(documents.select("doc_id", "text")))
+    coded = bpe.round_trip(documents.select("doc_id", "text"))
     return coded.select(
         "doc_id",
         F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
