@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Texts are hashed together up to about this many bytes.
-BYTES_AT_ONCE = 1_000_000
+BYTES_AT_ONCE = 250_000
 
 
 def word_count(text: Column) -> Column:
