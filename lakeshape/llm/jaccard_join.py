@@ -40,8 +40,6 @@ from lakeshape.llm.components import connected_components
 from lakeshape.llm.words import WordHasher, binary_portions, mix
 from lakeshape.session import checkpoint_root, read_table, work_dir
 
-#: Partitions beyond those that similar sets may differ in; more empty ones than these are joined in subsets.
-SPARE = 3
 #: Sets of one signature that are compared as one block, and rows of such blocks in a task.
 BLOCK = 2_000
 ROWS_A_TASK = 50_000
@@ -103,7 +101,9 @@ def signatures(shingles: np.ndarray, similarity: Similarity) -> list[np.ndarray]
         differ = int(similarity.most_different(2 * int(similarity.band_ends[band])))
         if differ == 0:
             continue  # such sets are similar only if equal
-        count = differ + 1 + SPARE
+        # Similar sets agree in more partitions than are to spare. With so many, few sets have as many empty ones.
+        spare = 3 + differ // 30
+        count = differ + 1 + spare
         dealt = mix(shingles + np.uint64(band + 1))
         place = (dealt % np.uint64(count)).astype("int64")
         values = mix(dealt)
@@ -111,8 +111,8 @@ def signatures(shingles: np.ndarray, similarity: Similarity) -> list[np.ndarray]
         held = np.bincount(place, minlength=count) > 0
         names = np.arange(count, dtype="uint64") + np.uint64(band << 40)
         found.append(mix(low + (high << np.uint64(32)) + mix(names))[held])
-        if count - held.sum() > SPARE:
-            subsets = np.array(list(itertools.combinations(mix(names[~held] + np.uint64(1 << 39)).tolist(), SPARE + 1)), "uint64")
+        if count - held.sum() > spare:
+            subsets = np.array(list(itertools.combinations(mix(names[~held] + np.uint64(1 << 39)).tolist(), spare + 1)), "uint64")
             found.append(mix(subsets.sum(axis=1, dtype="uint64")))
     return found
 
