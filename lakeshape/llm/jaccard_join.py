@@ -56,11 +56,27 @@ class Similarity:
             ends.append(low * 100 // percent)
             low = ends[-1] + 1
         self.band_ends = np.array(ends)
+        self.known: dict[int, tuple[int, int]] = {}
 
     def most_different(self, sizes: np.ndarray | int) -> np.ndarray | int:
         """In how many n-grams two similar sets differ at most, from the sum of their sizes."""
         return (100 - self.percent) * sizes // (100 + self.percent)
 
+    def partitions(self, band: int) -> tuple[int, int]:
+        """Partitions for a band, 0 if its sets are similar only when equal, and how many of them are to spare.
+
+        Similar sets agree in more partitions than are to spare. There are enough
+        for few sets to have more empty ones, even among the smallest sets.
+        """
+        if band not in self.known:
+            differ = int(self.most_different(2 * int(self.band_ends[band])))
+            smallest = int(self.band_ends[band - 2]) + 1 if band > 1 else 1
+            about = 1.1 * (differ + 1)
+            empty = about * math.exp(-smallest / about)
+            spare = math.ceil(1.3 * empty + 4 * math.sqrt(empty))
+            self.known[band] = (differ + 1 + spare if differ else 0, spare)
+        return self.known[band]
+
     def reached(self, shared: Column, sizes: Column) -> Column:
         return 100 * shared >= self.percent * (sizes - shared)
 
@@ -98,12 +114,9 @@ def signatures(shingles: np.ndarray, similarity: Similarity) -> list[np.ndarray]
     found = []
     own = int(np.searchsorted(similarity.band_ends, len(shingles)))
     for band in (own, own + 1):
-        differ = int(similarity.most_different(2 * int(similarity.band_ends[band])))
-        if differ == 0:
-            continue  # such sets are similar only if equal
-        # Similar sets agree in more partitions than are to spare. With so many, few sets have as many empty ones.
-        spare = 3 + differ // 30
-        count = differ + 1 + spare
+        count, spare = similarity.partitions(band)
+        if not count:
+            continue
         dealt = mix(shingles + np.uint64(band + 1))
         place = (dealt % np.uint64(count)).astype("int64")
         values = mix(dealt)
