@@ -82,7 +82,7 @@ def grow_forest(sample: np.ndarray, trees: int, leaf_size: int, seed: int = 0) -
                 children[parent][side] = here
     width = sample.shape[1] if sample.ndim == 2 else 0
     return Forest(
-        np.array(normals, "float32").reshape(-1, width), np.array(offsets, "float32"),
+        np.array(normals, "float32").reshape(len(normals), width), np.array(offsets, "float32"),
         np.array(children, "int64").reshape(-1, 2), np.array(roots, "int64"),
     )
 

@@ -113,7 +113,7 @@ def plan_mix(
     def copy(times: Column) -> Column:
         start = F.col("begin") + times * F.col("source_size")
         words = F.greatest(F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - start))
-        share = F.least(F.lit(1.0), (start + words / 2) / F.col("target"))
+        share = F.least(F.lit(1.0), F.try_divide(start + words / 2, "target"))
         return F.struct(words.alias("words"), due_time(share, F.col("ramp")).alias("position"))
 
     taken = F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), copy), lambda c: c["words"] > 0)
