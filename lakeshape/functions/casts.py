@@ -17,11 +17,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Surrounding white space (ASCII and Unicode) that numeric fields may carry.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+_EDGE_SPACE = r"(?U)^\s+|\s+\z"
 # An optional sign, digits and an optional fractional part: what counts as "a number".
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # The one timestamp layout the raw sources use: yyyy-MM-dd HH:mm:ss.
-_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,8 +40,9 @@ def lenient_int(c: Column | str, type_name: str = "int") -> Column:
     ``'8,5'``, ``'\\N'``, empty text and out-of-range values give null.
     """
     text = strip_space(c)
-    as_decimal = text.try_cast("decimal(38,9)")
-    return F.when(text.rlike(_DECIMAL_TEXT), as_decimal.try_cast(type_name))
+    whole = F.regexp_replace(text, r"\.[0-9]*\z", "")
+    digits = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
+    return F.when(text.rlike(_DECIMAL_TEXT), digits.try_cast(type_name))
 
 
 def lenient_float(c: Column | str, type_name: str = "float") -> Column:
@@ -58,7 +59,7 @@ def strict_int(c: Column | str, what: str) -> Column:
     """Text of a whole number to int; a non-null value that is not one fails the job."""
     raw = _col(c)
     text = strip_space(raw)
-    parsed = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+    parsed = F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
     return _fail_unless_parsed(raw, parsed, f"{what}: value is not a whole number")
 
 
@@ -82,4 +83,4 @@ def strict_timestamp_ntz(c: Column | str, what: str) -> Column:
 def year_start(c: Column | str) -> Column:
     """``'1880'`` becomes the date 1880-01-01; anything but exactly four digits is null."""
     text = _col(c)
-    return F.when(text.rlike(r"^[0-9]{4}$"), F.try_to_date(F.concat(text, F.lit("-01-01")), "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^[0-9]{4}\z"), F.try_to_date(F.concat(text, F.lit("-01-01")), "yyyy-MM-dd"))

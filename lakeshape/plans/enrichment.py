@@ -40,8 +40,12 @@ NO_RESULT = "no result"
 NO_TITLE = "no title"
 
 
-def _is_json_object(body: Column) -> Column:
-    return F.json_object_keys(body).isNotNull()
+def is_json_object(body: Column) -> Column:
+    """Whether the whole body is one object in strict JSON, with nothing behind it."""
+    # An array around the body fails to parse if anything follows the object.
+    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    one = F.try_variant_get(whole, "$[1]", "variant").isNull() & body.rlike(r"(?s)^\s*\{.*\}\s*\z")
+    return whole.isNotNull() & one
 
 
 def artist_ids(credits: DataFrame, artist: str = DEFAULT_ARTIST) -> DataFrame:
@@ -57,7 +61,7 @@ def resolve_ids(keys: DataFrame, replies: DataFrame) -> tuple[DataFrame, DataFra
     first_id = first_field(F.from_json("body", FIND_SCHEMA)["movie_results"], "id")
     reason = (
         F.when(F.col("body").isNull(), F.lit(NO_REPLY))
-        .when(~_is_json_object(F.col("body")), F.lit(MALFORMED))
+        .when(~is_json_object(F.col("body")), F.lit(MALFORMED))
         .when(first_id.isNull(), F.lit(NO_RESULT))
     )
     tagged = joined.select("imdb_id", first_id.alias("id_movie"), reason.alias("reason"))
@@ -73,7 +77,7 @@ def fetch_details(resolved: DataFrame, replies: DataFrame) -> tuple[DataFrame, D
     body = F.col("body")
     reason = (
         F.when(body.isNull(), F.lit(NO_REPLY))
-        .when(~_is_json_object(body), F.lit(MALFORMED))
+        .when(~is_json_object(body), F.lit(MALFORMED))
         .when(~F.array_contains(F.json_object_keys(body), "original_title"), F.lit(NO_TITLE))
     )
     tagged = joined.select("id_movie", F.from_json(body, DETAIL_SCHEMA).alias("d"), reason.alias("reason"))

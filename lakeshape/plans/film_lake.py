@@ -40,11 +40,6 @@ DETAILS_SCHEMA = (
     "imdb_id string, lingua_original string, popularidade float, generos array<string>, "
     "produtoras array<string>, orcamento int, receita bigint"
 )
-# Raw credit columns the trusted table drops.
-DROPPED_CREDIT_COLUMNS = (
-    "tituloPincipal", "genero", "generoArtista", "personagem",
-    "anoNascimento", "anoFalecimento", "profissao", "titulosMaisConhecidos",
-)
 TRUSTED_DETAIL_TABLES = ("dados_filme", "genero", "filme_genero", "produtora", "filme_produtora")
 REFINED_TABLES = ("filme", "filme_lucro", "filme_score", "genero", "produtora", "filme_genero", "filme_produtora")
 

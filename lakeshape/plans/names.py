@@ -60,7 +60,7 @@ def totals_by_year_sex(names: DataFrame) -> DataFrame:
 def top_name_by_sex(names: DataFrame) -> DataFrame:
     """For F and M, the single row with the most registrations (ties: name, then earliest year)."""
     candidates = names.filter(F.col("sexo").isin("F", "M") & F.col("total").isNotNull())
-    sort_key = [-F.col("total"), F.col("nome"), F.col("ano").isNull(), F.col("ano")]
+    sort_key = [-F.col("total").cast("bigint"), F.col("nome"), F.col("ano").isNull(), F.col("ano")]
     return best_row_per_group(candidates, ["sexo"], sort_key, ["nome", "total", "ano"])
 
 

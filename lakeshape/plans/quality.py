@@ -115,9 +115,8 @@ def visit_hour_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_visitors(visits: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct non-null customer ids per visit day."""
-    known = visits.filter(F.col("customer_id").isNotNull())
-    return known.groupBy(F.to_date("visit_page_date").alias("day")).agg(
+    """Approximate distinct customer ids per visit day; nulls count as nobody, but their days stay."""
+    return visits.groupBy(F.to_date("visit_page_date").alias("day")).agg(
         F.approx_count_distinct("customer_id", rsd).alias("visitors")
     )
 

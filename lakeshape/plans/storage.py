@@ -9,6 +9,7 @@ only inside the current JVM (a local stand-in, no server).
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Mapping
 
@@ -23,6 +24,8 @@ from lakeshape.plans.warehouse import WAREHOUSE_TABLES, build_warehouse
 from lakeshape.session import read_table, work_dir
 from lakeshape.sources import catalog, documents, files, jdbc
 
+LOG = logging.getLogger(__name__)
+
 SHOPPERS_DDL = (
     "customer_id string, customer_unique_id string, customer_zip_code_prefix string, "
     "customer_city string, customer_state string"
@@ -295,12 +298,15 @@ def load_warehouse(
     """Build the five tables and append each, all or nothing, to ``schema`` in the store.
 
     One status row per table: rows appended (0 when its append failed) and
-    whether it committed. A failing table is reported and the others still load.
+    whether it committed. A failing table's whole error is logged and the others
+    still load.
     """
     jdbc.ensure_schema(spark, url, schema, properties)
     results = []
     for name, table in build_warehouse(sources).items():
-        written, loaded, _ = jdbc.append_atomic(spark, table, url, f"{schema}.{name}", properties)
+        written, loaded, error = jdbc.append_atomic(spark, table, url, f"{schema}.{name}", properties)
+        if error:
+            LOG.error("%s was not loaded: %s", name, error)
         results.append((name, written, loaded))
     return spark.createDataFrame(results, "table_name string, rows_written bigint, loaded boolean")
 

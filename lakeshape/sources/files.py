@@ -33,6 +33,7 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "quote": '"',
     "multiLine": "true",
+    "lineSep": "\n",
     "mode": "FAILFAST",
     # Only an unquoted empty field is null; a quoted "" stays empty text. The
     # reader maps empty fields to this marker first, so it must never be real data.

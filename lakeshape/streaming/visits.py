@@ -11,9 +11,10 @@ Each micro-batch's snapshot of the counts is written under
 A replayed batch rewrites only its own snapshot folder, so a restart from
 the checkpoint never double counts.
 
-State size: the de-duplication state holds every visit id seen. Passing
-``dedup_horizon`` (for example ``"30 days"``) bounds it with a watermark on the
-visit time; rows whose visit time is older than the horizon are then ignored.
+State size: the de-duplication state holds every visit id seen, since a visit may
+come however late. On large streams set the session's
+``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB state store,
+which keeps the state on disk instead of in executor memory.
 """
 
 from __future__ import annotations
@@ -24,15 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def daily_visit_counts(visits: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def daily_visit_counts(visits: DataFrame) -> DataFrame:
     """Distinct visit ids per calendar day of ``visit_page_date`` (batch or streaming)."""
-    if dedup_horizon:
-        # Watermarks need a zone-aware timestamp; days are still taken from the zone-less value.
-        timed = visits.withColumn("__event_time", F.col("visit_page_date").cast("timestamp"))
-        watermarked = timed.withWatermark("__event_time", dedup_horizon)
-        unique = watermarked.dropDuplicates(["visit_id", "__event_time"]).drop("__event_time")
-    else:
-        unique = visits.dropDuplicates(["visit_id"])
+    unique = visits.dropDuplicates(["visit_id"])
     return unique.groupBy(F.to_date("visit_page_date").alias("day")).agg(F.count(F.lit(1)).alias("visits"))
 
 
@@ -51,12 +46,11 @@ def start_daily_visits(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
-    dedup_horizon: str | None = None,
 ) -> StreamingQuery:
     """Start the streaming count over Parquet visit files arriving in ``input_dir``."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(input_dir)
     writer = (
-        daily_visit_counts(stream, dedup_horizon)
+        daily_visit_counts(stream)
         .writeStream.outputMode("complete")
         .foreachBatch(_snapshot_writer(output_dir))
         .option("checkpointLocation", checkpoint_dir)

@@ -1,4 +1,4 @@
-"""Small tables with known answers: a ten-row sales-agent file and a three-row sales table."""
+"""Small tables with answers worked out by hand: seven ferry crossings and four ticket sales."""
 
 from __future__ import annotations
 
@@ -12,61 +12,51 @@ from lakeshape.functions.casts import parse_timestamp_ntz
 from lakeshape.operators.ranking import top_k
 from lakeshape.sources import files
 
-# Made-up agents for the test: names with accents and doubled inner spaces, a constant status,
-# cities relabelled A, B and C, sales and a sale timestamp.
-AGENTS_CSV = """1,Joana  Araújo,Ativo,B,23,2020-03-01 10:00:00
-2,Élio Prado,Ativo,C,34,2020-04-02 11:30:00
-3,Cauã  Lima,Ativo,A,34,2020-05-03 09:15:00
-4,Irene Sá,Ativo,A,36,2020-06-04 16:45:00
-5,Otávio Reis,Ativo,A,12,2020-07-05 08:00:00
-6,Lúcia  Ferraz,Ativo,A,22,2019-08-06 12:00:00
-7,Nuno Gaspar,Ativo,B,45,2019-09-07 13:20:00
-8,Iara Mendes,Ativo,A,65,2020-10-08 17:05:00
-9,Rui  Tavares,Ativo,A,54,2018-11-09 18:40:00
-10,Bia Couto,Ativo,A,0,2020-12-10 07:30:00
+# Made up for the test: ships with accents and doubled inner spaces, harbours, passengers, departures.
+CROSSINGS_CSV = """1,Aurora  do Sul,Setúbal,118,2021-02-03 06:40:00
+2,Garça,Tróia,95,2021-07-19 12:00:00
+3,Maré  Alta,Setúbal,240,2022-01-08 09:30:00
+4,Ícaro,Lagos,61,2022-05-27 18:20:00
+5,Nortada,Lagos,95,2022-11-30 07:15:00
+6,Órion,Setúbal,7,2023-03-14 21:05:00
+7,Vela  Branca,Tróia,180,2023-08-02 10:10:00
 """
-AGENTS_SCHEMA = "id INT, nome STRING, status STRING, cidade STRING, vendas INT, data STRING"
 
 
-def agents(spark):
-    folder = tempfile.mkdtemp(prefix="agents-")
-    with open(os.path.join(folder, "agents.csv"), "w", encoding="utf-8") as handle:
-        handle.write(AGENTS_CSV)
-    return files.read_csv_schema(spark, folder, AGENTS_SCHEMA, header=False)
+def crossings(spark):
+    folder = tempfile.mkdtemp(prefix="crossings-")
+    with open(os.path.join(folder, "crossings.csv"), "w", encoding="utf-8") as handle:
+        handle.write(CROSSINGS_CSV)
+    schema = "id INT, ship STRING, harbour STRING, passengers INT, departure STRING"
+    return files.read_csv_schema(spark, folder, schema, header=False)
 
 
-def test_agents_are_read_with_their_positional_schema(spark):
-    df = agents(spark)
-    assert df.count() == 10
-    assert df.filter(F.col("id") == 1).first().nome == "Joana  Araújo"
+def test_positional_schema_keeps_inner_spaces(spark):
+    df = crossings(spark)
+    assert df.count() == 7
+    assert df.filter("id = 3").first().ship == "Maré  Alta"
 
 
-def test_sales_filters(spark):
-    df = agents(spark)
-    over = sorted(r.id for r in df.filter(F.col("vendas") > 20).collect())
-    between = sorted(r.id for r in df.filter((F.col("vendas") > 20) & (F.col("vendas") < 40)).collect())
-    assert over == [1, 2, 3, 4, 6, 7, 8, 9]
-    assert between == [1, 2, 3, 4, 6]
+def test_passenger_filters(spark):
+    df = crossings(spark)
+    assert sorted(r.id for r in df.filter("passengers > 100").collect()) == [1, 3, 7]
+    assert sorted(r.id for r in df.filter("passengers > 60 AND passengers < 120").collect()) == [1, 2, 4, 5]
 
 
-def test_rows_per_year_and_totals(spark):
-    df = agents(spark)
-    per_year = {r.year: r["count"] for r in df.groupBy(F.year(parse_timestamp_ntz("data")).alias("year")).count().collect()}
-    assert per_year == {2018: 1, 2019: 2, 2020: 7}
-    assert df.agg(F.sum("vendas")).first()[0] == 325
-    by_city = [(r.cidade, r.total) for r in df.groupBy("cidade").agg(F.sum("vendas").alias("total")).orderBy(F.desc("total")).collect()]
-    assert by_city == [("A", 223), ("B", 68), ("C", 34)]
+def test_groups_and_totals(spark):
+    df = crossings(spark)
+    years = df.groupBy(F.year(parse_timestamp_ntz("departure")).alias("year")).count()
+    assert {r.year: r["count"] for r in years.collect()} == {2021: 2, 2022: 3, 2023: 2}
+    harbours = df.groupBy("harbour").agg(F.sum("passengers").alias("total"))
+    assert {r.harbour: r.total for r in harbours.collect()} == {"Setúbal": 365, "Tróia": 275, "Lagos": 156}
 
 
-def test_sort_by_sales_descending_keeps_both_tied_agents(spark):
-    ranked = top_k(agents(spark), [F.col("vendas").desc(), F.col("id").asc()], 10)
-    assert [r.id for r in ranked.orderBy("rank").collect()] == [8, 9, 7, 4, 2, 3, 1, 6, 5, 10]
+def test_ranking_keeps_both_tied_ships(spark):
+    ranked = top_k(crossings(spark), [F.col("passengers").desc(), F.col("id").asc()], 7)
+    assert [r.id for r in ranked.orderBy("rank").collect()] == [3, 7, 1, 2, 5, 4, 6]
 
 
-def test_sales_sums_and_twenty_percent_share(spark):
-    sales = spark.createDataFrame([("Caneta", 10), ("Lápis", 20), ("Caneta", 40)], "Produtos STRING, Vendas INT")
-    sums = {r.Produtos: r.total for r in sales.groupBy("Produtos").agg(F.sum("Vendas").alias("total")).collect()}
-    assert sums == {"Caneta": 50, "Lápis": 20}
-    share = sales.withColumn("comissao", F.expr("Vendas * 0.2"))
-    assert share.schema["comissao"].dataType.typeName() == "decimal"
-    assert sorted(r.comissao for r in share.collect()) == [decimal.Decimal("2.0"), decimal.Decimal("4.0"), decimal.Decimal("8.0")]
+def test_product_with_a_decimal_stays_exact(spark):
+    tickets = spark.createDataFrame([("ida", 15), ("volta", 25), ("ida", 5), ("noite", 8)], "kind STRING, price INT")
+    shares = sorted(r.share for r in tickets.select(F.expr("price * 0.3").alias("share")).collect())
+    assert shares == [decimal.Decimal(x) for x in ("1.5", "2.4", "4.5", "7.5")]

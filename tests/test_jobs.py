@@ -210,18 +210,6 @@ def test_streaming_review_dimension_survives_a_restart(spark):
     assert sorted(got.collect()) == sorted(expected.collect())
 
 
-def test_streaming_dedup_horizon_gives_the_same_counts_within_the_horizon(spark):
-    schema = "visit_id bigint, visit_page_date timestamp_ntz, received_at timestamp_ntz"
-    day = dt.datetime(2022, 3, 1, 9)
-    rows = [(1, day, day), (2, day, day), (1, day, day + dt.timedelta(hours=5)), (3, day + dt.timedelta(days=1), day)]
-    root = work_dir(spark, "stream-horizon")
-    watched = f"{root}/in"
-    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(watched)
-    visits.start_daily_visits(spark, watched, schema, f"{root}/out", f"{root}/cp", dedup_horizon="30 days").awaitTermination()
-    got = {r.day: r.visits for r in visits.read_daily_visits(spark, f"{root}/out").collect()}
-    assert got == {dt.date(2022, 3, 1): 2, dt.date(2022, 3, 2): 1}
-
-
 def test_streaming_landing_lands_each_record_once_across_a_restart(spark):
     row = dict.fromkeys(landing.CREDIT_COLUMNS, "")
     records = [tuple(dict(row, id=f"tt{i}", nomeArtista="Ana Lia" if i % 2 else None, notaMedia="\\N", profissao=" actor, ")[c]

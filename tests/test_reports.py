@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_matches_sql, duckdb_rows, tables_dir
+from duckdb_compare import assert_matches_sql, duckdb_rows, tables_dir
 
 from lakeshape.plans import customers, enrichment, film_lake, film_metrics, marketplace, names, quality, storage, warehouse
 
