@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.functions.arrays import first_field, pluck_field
-from lakeshape.session import read_table, work_dir
+from lakeshape.session import read_table, stored, work_dir
 from lakeshape.sources import files, lake
 from lakeshape.sources.replies import REPLY_SCHEMA, fetch_replies, latest_replies
 
@@ -149,10 +149,15 @@ WHERE vb IS NOT NULL AND json_exists(vb, '$.original_title')
 
 
 def fetch_title_details(spark: SparkSession, tables_dir: str, artist: str = DEFAULT_ARTIST) -> DataFrame:
-    """Detail records of the artist's resolved films, from the recorded ``movie`` replies."""
+    """Detail records of the artist's resolved films, from the recorded ``movie`` replies.
+
+    The raw replies to the films asked for are stored first, and parsed from there.
+    """
     replies = read_table(spark, tables_dir, "api_responses")
-    resolved, _ = resolve_ids(_artist_keys(spark, tables_dir, artist), replies)
-    details, rejects = fetch_details(resolved, replies)
+    resolved = stored(resolve_ids(_artist_keys(spark, tables_dir, artist), replies)[0], "resolved-ids")
+    asked = resolved.select(F.col("id_movie").cast("string").alias("request_key"))
+    raw = replies.filter(F.col("request_kind") == "movie").join(asked, "request_key", "left_semi")
+    details, rejects = fetch_details(resolved, stored(raw, "raw-replies"))
     rejects.write.parquet(work_dir(spark, "detail-rejects"))
     return details
 
@@ -164,14 +169,17 @@ def run_enrichment(
     run_date: str | dt.date = DEFAULT_RUN_DATE,
     artist: str = DEFAULT_ARTIST,
     service: str = DEFAULT_SERVICE,
-    shards: int = 8,
+    shards: int | None = None,
 ) -> dict[str, str]:
     """Whole enrichment run; writes every artefact under ``root/Raw/<service>/<format>/yyyy/MM/dd``.
 
     Writes the key list, the resolved-id CSV (header ``id_movie``), the detail
     records as JSON arrays and both rejects tables; a failed write raises and
-    fails the run. Returns the folders written.
+    fails the run, and leaves what an earlier run of the date wrote there.
+    Returns the folders written.
     """
+    spark = credits.sparkSession
+
     def folder(fmt: str) -> str:
         return lake.dated_path(f"{root.rstrip('/')}/Raw/{service}/{fmt}", run_date)
 
@@ -185,11 +193,11 @@ def run_enrichment(
         "id_rejects": f"{folder('parquet')}/id_rejects",
         "detail_rejects": f"{folder('parquet')}/detail_rejects",
     }
-    files.write_key_list(keys, "imdb_id", paths["keys"], mode="overwrite")
-    files.write_csv(resolved.select("id_movie"), paths["resolved"], mode="overwrite")
-    files.write_json_array(details, paths["details"], shards=shards, mode="overwrite")
-    id_rejects.write.mode("overwrite").parquet(paths["id_rejects"])
-    detail_rejects.write.mode("overwrite").parquet(paths["detail_rejects"])
+    lake.replace_folder(spark, paths["keys"], lambda path: files.write_key_list(keys, "imdb_id", path))
+    lake.replace_folder(spark, paths["resolved"], lambda path: files.write_csv(resolved.select("id_movie"), path))
+    lake.replace_folder(spark, paths["details"], lambda path: files.write_json_array(details, path, shards))
+    lake.replace_folder(spark, paths["id_rejects"], id_rejects.write.parquet)
+    lake.replace_folder(spark, paths["detail_rejects"], detail_rejects.write.parquet)
     return paths
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from lakeshape.functions.casts import lenient_float, lenient_int
 from lakeshape.operators.modeling import array_bridge, array_dimension
 from lakeshape.operators.numbering import sequence_ids
-from lakeshape.session import read_table, work_dir
+from lakeshape.session import read_table, stored, work_dir
 from lakeshape.sources import files, lake
 
 DEFAULT_ARTIST = "Teodoro Valquense"
@@ -163,15 +163,18 @@ def details_trusted(details: DataFrame, numbered_links: bool = True) -> dict[str
 def run_trusted_details(
     spark: SparkSession, input_path: str, target_root: str, run_date: str | dt.date = DEFAULT_RUN_DATE
 ) -> dict[str, str]:
-    """Job: JSON array detail files to five trusted tables under ``target/yyyy/MM/dd``."""
-    details = files.read_json_array(spark, input_path, DETAILS_SCHEMA)
+    """Job: JSON array detail files to five trusted tables under ``target/yyyy/MM/dd``.
+
+    The arrays are parsed once, into rows that all five tables are built from.
+    """
+    details = stored(files.read_json_array(spark, input_path, DETAILS_SCHEMA), "parsed-details")
     return lake.write_zone(details_trusted(details), target_root, run_date)
 
 
-def land_details(details: DataFrame, root: str, run_date: str | dt.date, shards: int = 8) -> str:
+def land_details(details: DataFrame, root: str, run_date: str | dt.date, shards: int | None = None) -> str:
     """Land detail records as JSON array files under ``root/Raw/details/json/yyyy/MM/dd``."""
     target = lake.dated_path(f"{root.rstrip('/')}/Raw/details/json", run_date)
-    files.write_json_array(details, target, shards=shards, mode="overwrite")
+    lake.replace_folder(details.sparkSession, target, lambda folder: files.write_json_array(details, folder, shards))
     return target
 
 
@@ -294,10 +297,11 @@ def refined_model(
 ) -> dict[str, DataFrame]:
     """The seven refined tables from the trusted detail tables and trusted credits.
 
+    The join behind three of them is computed once and stored.
     ``numbered=False`` skips the profit and score tables' own ids (each a
     distributed numbering pass) for callers that join by title id only.
     """
-    joined = shared_join(trusted["dados_filme"], credits)
+    joined = stored(shared_join(trusted["dados_filme"], credits), "refined-join")
     return {
         "filme": titles_table(joined),
         "filme_lucro": profit_table(joined, numbered),
@@ -447,12 +451,16 @@ def refined_zone_write(
     tables_dir: str,
     run_date: str | dt.date = DEFAULT_RUN_DATE,
     artist: str = DEFAULT_ARTIST,
+    target_root: str | None = None,
 ) -> DataFrame:
-    """Build trusted and refined zones through real folders; rows per refined table."""
+    """Build trusted and refined zones through real folders; rows per refined table.
+
+    The refined tables go under ``target_root`` (by default a fresh work folder).
+    """
     root = work_dir(spark, "film-lake")
     database = f"trusted_{root.rsplit('-', 1)[-1]}"
     build_trusted_zone(spark, tables_dir, root, run_date, artist, database)
-    folders = run_refined(spark, database, f"{root}/Refined", run_date)
+    folders = run_refined(spark, database, target_root or f"{root}/Refined", run_date)
     return refined_counts(spark, folders)
 
 
@@ -500,7 +508,7 @@ def studio_profit_from_model(model: Mapping[str, DataFrame]) -> DataFrame:
     )
     profits = (
         model["filme_lucro"].filter(F.col("orcamento").isNotNull() | F.col("receita").isNotNull())
-        .select("imdb_id", "lucro").distinct()
+        .select("imdb_id", "orcamento", "receita", "lucro").distinct()
     )
     joined = studios.join(profits, "imdb_id", "left")
     return joined.groupBy("produtora").agg(

@@ -158,10 +158,17 @@ WHERE table_name IN ('shop_orders', 'order_lines', 'order_payments', 'shoppers',
 
 
 def describe_tables(spark: SparkSession, tables_dir: str, database: str = "ecommerce") -> DataFrame:
-    """Columns and types of the published marketplace tables (creation statements checked too)."""
+    """Columns and types of the published marketplace tables.
+
+    Their creation statements are left in the session view ``<database>_creation_statements``
+    (``table_name``, ``statement``).
+    """
     publish_database(spark, tables_dir, database)
     names = sorted(MARKETPLACE_TABLES)
-    catalog.creation_statements(spark, database, names)
+    statements = catalog.creation_statements(spark, database, names)
+    spark.createDataFrame(list(statements.items()), "table_name string, statement string").createOrReplaceTempView(
+        f"{database}_creation_statements"
+    )
     return catalog.describe_tables(spark, database, names)
 
 
@@ -229,24 +236,27 @@ SELECT o.order_id, o.purchase_date, t.total FROM o LEFT JOIN t ON o.order_id = t
 
 def orders_jdbc_export(
     spark: SparkSession, tables_dir: str, url: str | None = None, properties: Mapping[str, str] | None = None,
-    table: str = "order_totals",
+    table: str = "order_totals", slices: int = 4,
 ) -> DataFrame:
-    """Create a relational table of order totals (fails if it exists) and read it back."""
+    """Create a relational table of order totals (fails if it exists) and read it back in date ranges."""
     if url is None:
         url, properties = embedded_database()
     totals = order_totals(read_table(spark, tables_dir, "shop_orders"), read_table(spark, tables_dir, "order_lines"))
     jdbc.create_table(totals, url, table, properties)
-    return jdbc.read_table(spark, url, table, properties)
+    return jdbc.read_table_split(spark, url, table, "purchase_date", slices=slices, properties=properties)
 
 
 ORDERS_JDBC_READ_SPLIT_SQL = "SELECT * FROM funnel_visits"
 
 
 def orders_jdbc_read_split(
-    spark: SparkSession, tables_dir: str, lower: int = 0, upper: int = 10_000, slices: int = 4,
+    spark: SparkSession, tables_dir: str, lower: int | None = None, upper: int | None = None, slices: int = 4,
     url: str | None = None, properties: Mapping[str, str] | None = None, table: str = "funnel_visits",
 ) -> DataFrame:
-    """Store the visits in a relational table, then read it back in parallel ``visit_id`` ranges."""
+    """Store the visits in a relational table, then read it back in parallel ``visit_id`` ranges.
+
+    The ranges span the stored ids unless bounds are given.
+    """
     if url is None:
         url, properties = embedded_database()
     props = {**dict(properties or {}), "preferTimestampNTZ": "true"}

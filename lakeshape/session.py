@@ -50,6 +50,14 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/lakeshape-work/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a fresh work folder and read back, for rows that several plans use."""
+    spark = df.sparkSession
+    folder = work_dir(spark, label)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that JVM-local tools (embedded JDBC) can use the path."""
     if path.startswith("file://"):

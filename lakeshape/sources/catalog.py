@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeshape.sources.lake import row_counts
 
@@ -67,11 +66,6 @@ def global_view(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(f"{database}.{name}")
 
 
-def table_rows(df: DataFrame) -> DataFrame:
-    """Row count of one table as a one-row frame."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
 def save_partitioned(df: DataFrame, table: str, keys: list[str] | tuple[str, ...], fmt: str = "parquet") -> None:
     """Save ``df`` as a catalog table partitioned by ``keys``, replacing an earlier copy.
 

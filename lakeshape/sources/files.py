@@ -2,21 +2,24 @@
 
 Text round trips must give back every value unchanged, so the CSV writers
 keep leading and trailing blanks, quote where needed and distinguish null
-(an empty field) from empty text (``""``); the readers read quoted line
-breaks. JSON arrays are produced one file per output partition by the
-executors: Spark serialises each record with ``to_json`` and a small
-Arrow-batched step adds the brackets and commas while streaming, so no
-array is ever assembled in memory.
+(an empty field) from empty text (``""``). The readers read quoted line breaks
+by default, which keeps each file in one task; pass ``multi_line=False`` for
+large files without line breaks inside values, so that Spark can split them.
+Files written here hold a bounded number of records, so either way is parallel.
+
+JSON arrays are produced by the executors: Spark serialises each record with
+``to_json`` and a small Arrow-batched step adds the brackets and commas while
+streaming, so no array is ever assembled in memory.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +29,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
     "quote": '"',
+    "maxRecordsPerFile": "500000",
 }
 CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
@@ -47,27 +51,27 @@ def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", mod
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("header", header).option("sep", sep).csv(path)
 
 
-def read_csv_text(spark: SparkSession, paths: str | Sequence[str], sep: str = ",", header: bool = True) -> DataFrame:
+def _csv_reader(spark: SparkSession, header: bool, sep: str, multi_line: bool) -> DataFrameReader:
+    return spark.read.options(**CSV_READ_OPTIONS).options(header=header, sep=sep, multiLine=multi_line)
+
+
+def read_csv_text(
+    spark: SparkSession, paths: str | Sequence[str], sep: str = ",", header: bool = True, multi_line: bool = True
+) -> DataFrame:
     """Read CSV with a header as all-text columns; typing is left to later casts."""
-    return spark.read.options(**CSV_READ_OPTIONS).option("header", header).option("sep", sep).csv(
-        list(paths) if not isinstance(paths, str) else paths
-    )
+    return _csv_reader(spark, header, sep, multi_line).csv(list(paths) if not isinstance(paths, str) else paths)
 
 
-def read_csv_schema(spark: SparkSession, path: str, schema: str | StructType, header: bool = False, sep: str = ",") -> DataFrame:
+def read_csv_schema(
+    spark: SparkSession, path: str, schema: str | StructType, header: bool = False, sep: str = ",", multi_line: bool = True
+) -> DataFrame:
     """Read CSV with a positional schema (DDL string or ``StructType``)."""
-    return spark.read.options(**CSV_READ_OPTIONS).option("header", header).option("sep", sep).schema(schema).csv(path)
+    return _csv_reader(spark, header, sep, multi_line).schema(schema).csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = True) -> DataFrame:
     """Read CSV with a header and types inferred from the values (an extra pass over the data)."""
-    return (
-        spark.read.options(**CSV_READ_OPTIONS)
-        .option("header", True)
-        .option("sep", sep)
-        .option("inferSchema", True)
-        .csv(path)
-    )
+    return _csv_reader(spark, True, sep, multi_line).option("inferSchema", True).csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -80,45 +84,63 @@ def read_json_lines(spark: SparkSession, path: str, schema: str | StructType) ->
     return spark.read.schema(schema).option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT).json(path)
 
 
-def _bracket_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Turn one partition's JSON records into the lines of a single JSON array.
+def _array_lines(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A function that turns a partition's JSON records into the lines of arrays of ``length`` records.
 
-    The first record opens the array, later ones are prefixed with a comma
-    and the last one closes it; one line is held back between Arrow batches
-    to know which record is last.
+    The first record of an array gets an opening bracket, later ones a comma, the
+    last a closing bracket. One line is held back between Arrow batches until it is
+    known whether another record follows it.
     """
-    held: str | None = None
-    opened = False
-    for batch in batches:
-        values = batch["value"].reset_index(drop=True)
-        if values.empty:
-            continue
-        lines = "," + values
-        if not opened:
-            lines.iloc[0] = "[" + values.iloc[0]
-            opened = True
+    def lines_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, done = None, 0
+        for batch in batches:
+            records = batch["value"]
+            if records.empty:
+                continue
+            opens = [place % length == 0 for place in range(done, done + len(records))]
+            done += len(records)
+            if held is not None:
+                yield pd.DataFrame({"value": [held + "]" if opens[0] else held]})
+            lines = [
+                ("[" if first else ",") + record + ("]" if next_first else "")
+                for record, first, next_first in zip(records, opens, [*opens[1:], False])
+            ]
+            held = lines.pop()
+            yield pd.DataFrame({"value": pd.Series(lines, dtype="object")})
         if held is not None:
-            lines = pd.concat([pd.Series([held]), lines], ignore_index=True)
-        held = lines.iloc[-1]
-        if len(lines) > 1:
-            yield pd.DataFrame({"value": lines.iloc[:-1]})
-    if held is not None:
-        yield pd.DataFrame({"value": [held + "]"]})
-
-
-def write_json_array(df: DataFrame, path: str, shards: int = 8, key: str | None = None, mode: str = "errorifexists") -> None:
-    """Write records as JSON arrays: at most ``shards`` files, one array per file.
-
-    Null fields are written as null and non-ASCII text is kept as is.
-    Records are dealt round robin by default, which keeps the files even
-    however the records repeat; ``key`` instead sends equal keys to one file.
+            yield pd.DataFrame({"value": [held + "]"]})
+
+    return lines_of
+
+
+def write_json_array(
+    df: DataFrame,
+    path: str,
+    shards: int | None = None,
+    key: str | None = None,
+    records_per_file: int = 100_000,
+    mode: str = "errorifexists",
+) -> None:
+    """Write records as JSON arrays, one array per file.
+
+    By default the number of files follows the data: each holds at most
+    ``records_per_file`` records. ``shards`` instead sets the most files to write.
+    Records are dealt to them round robin, which keeps the files even however the
+    records repeat; with ``key``, equal keys go to one file. Null fields are written
+    as null and non-ASCII text is kept as is.
     """
     value = F.to_json(F.struct(*[df[c] for c in df.columns]), {"ignoreNullFields": "false"}).alias("value")
+    if shards is None:
+        if key is not None:
+            raise ValueError("a key needs a number of shards")
+        lines = df.select(value).mapInPandas(_array_lines(records_per_file), "value string")
+        lines.write.mode(mode).option("maxRecordsPerFile", records_per_file).text(path)
+        return
     if key is None:
         spread = df.select(value).repartition(shards)
     else:
         spread = df.select(value, df[key].alias("__key")).repartition(shards, "__key").select("value")
-    spread.mapInPandas(_bracket_partition, "value string").write.mode(mode).text(path)
+    spread.mapInPandas(_array_lines(sys.maxsize), "value string").write.mode(mode).option("maxRecordsPerFile", 0).text(path)
 
 
 def read_json_array(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:

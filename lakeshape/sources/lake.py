@@ -1,17 +1,19 @@
 """Lake zones: Raw, Trusted and Refined folders laid out by run date.
 
-Every zone table lives under ``<root>/yyyy/MM/dd/<name>``. A run writes its
-date's folders with Spark's overwrite mode, so rerunning a date replaces
-exactly that date's tables and leaves other dates untouched; Spark's commit
-protocol removes its temporary files when a write fails, so no half-written
-table is left visible. Raw landing keeps records, not bytes: all columns are
+Every zone table lives under ``<root>/yyyy/MM/dd/<name>``. Rerunning a date
+replaces exactly that date's tables and leaves other dates untouched. New files
+are written beside the old ones and take their place only when complete, so a
+failed run leaves the date as it was. The replaced copy stays beside the new one
+under a name starting with ``_``, which Spark's readers skip, until the lake's
+retention rules remove it. Raw landing keeps records, not bytes: all columns are
 text, written as CSV.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +32,35 @@ def dated_path(root: str, run_date: str | dt.date, *parts: str) -> str:
     return "/".join([root.rstrip("/"), f"{day:%Y}", f"{day:%m}", f"{day:%d}", *parts])
 
 
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Replace the folder ``path`` by what ``write(folder)`` writes, once that is complete.
+
+    Needs a classic (not Spark Connect) session, whose file system renames the folders.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    run = uuid.uuid4().hex[:12]
+    incoming = hadoop.Path(target.getParent(), f"_{target.getName()}-incoming-{run}")
+    replaced = hadoop.Path(target.getParent(), f"_{target.getName()}-replaced-{run}")
+    try:
+        write(incoming.toString())
+    except Exception:
+        store.delete(incoming, True)
+        raise
+    if store.exists(target) and not store.rename(target, replaced):
+        raise OSError(f"{path} could not be set aside; the new files are in {incoming.toString()}")
+    if not store.rename(incoming, target):
+        store.rename(replaced, target)
+        raise OSError(f"{path} could not be replaced; the new files are in {incoming.toString()}")
+    spark.catalog.refreshByPath(path)
+
+
 def land_raw(df: DataFrame, root: str, source: str, run_date: str | dt.date, sep: str = ",") -> str:
     """Land records as all-text CSV under ``root/Raw/<source>/yyyy/MM/dd``; returns that folder."""
     target = dated_path(f"{root.rstrip('/')}/Raw/{source}", run_date)
     as_text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-    write_csv(as_text, target, header=True, sep=sep, mode="overwrite")
+    replace_folder(df.sparkSession, target, lambda folder: write_csv(as_text, folder, header=True, sep=sep))
     return target
 
 
@@ -60,7 +86,7 @@ def write_zone(
     for name, table in tables.items():
         path = dated_path(root, run_date, name)
         out = table.repartition(n_files) if n_files else table
-        out.write.mode("overwrite").format(fmt).save(path)
+        replace_folder(table.sparkSession, path, out.write.format(fmt).save)
         paths[name] = path
     return paths
 

@@ -63,6 +63,32 @@ def test_json_array_files_are_bounded_arrays_with_nulls_and_unicode(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_json_array_files_follow_the_number_of_records(spark):
+    df = spark.range(25, numPartitions=2).withColumn("s", F.lit("a],[b"))
+    folder = work_dir(spark, "json-array-bounded")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        files.write_json_array(df, folder, records_per_file=5)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    lengths = [len(json.loads(open(path, encoding="utf-8").read())) for path in local_files(folder, "part-*")]
+    assert max(lengths) == 5 and sum(lengths) == 25
+    assert sorted(files.read_json_array(spark, folder, df.schema).collect()) == sorted(df.collect())
+
+
+def test_csv_files_without_line_breaks_in_values_are_split(spark):
+    df = spark.range(30_000).select(F.format_string("value, %d", "id").alias("v"))
+    folder = work_dir(spark, "csv-split")
+    files.write_csv(df.coalesce(1), folder)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        split = files.read_csv_text(spark, folder, multi_line=False)
+        assert split.rdd.getNumPartitions() > 1
+        assert split.exceptAll(df).isEmpty() and split.count() == 30_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_json_lines_keep_zone_less_microseconds(spark):
     stamp = dt.datetime(2022, 5, 1, 10, 11, 12, 345678)
     df = spark.createDataFrame([(1, stamp, None), (2, None, 1.5)], "id bigint, t timestamp_ntz, v double")
@@ -98,6 +124,17 @@ def test_zone_rerun_replaces_only_that_date(spark):
     assert sorted(r.x for r in spark.read.parquet(lake.dated_path(root, "2024-01-16", "t")).collect()) == [1, 2]
 
 
+def test_a_failed_rerun_leaves_the_date_as_it_was(spark):
+    root = work_dir(spark, "zone-failure")
+    lake.write_zone({"t": spark.range(2)}, root, "2024-01-15")
+    broken = spark.range(3).select(F.assert_true(F.col("id") < 0).cast("string").alias("id"))
+    with pytest.raises(Exception):
+        lake.write_zone({"t": broken}, root, "2024-01-15")
+    day = lake.dated_path(root, "2024-01-15")
+    assert spark.read.parquet(f"{day}/t").count() == 2
+    assert os.listdir(local_path(day)) == ["t"]
+
+
 def test_land_raw_keeps_records_as_text(spark):
     df = spark.createDataFrame(ODD_TEXT, ODD_SCHEMA)
     root = work_dir(spark, "raw")
@@ -164,6 +201,17 @@ def test_jdbc_split_read_returns_every_row_whatever_the_bounds(spark):
     assert jdbc.read_table(spark, url, "visits", DERBY).count() == len(rows)
 
 
+def test_jdbc_ranges_follow_the_stored_values(spark):
+    url = _derby_url("ranges_test")
+    rows = [(1000 + i, dt.date(2024, 1, 1) + dt.timedelta(i)) for i in range(40)] + [(None, None)]
+    jdbc.create_table(spark.createDataFrame(rows, "id bigint, day date"), url, "dated", DERBY)
+    for column in ("id", "day"):
+        back = jdbc.read_table_split(spark, url, "dated", column, slices=4, properties=DERBY)
+        sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == 4 and max(sizes) <= 15
+        assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
 def test_atomic_append_reports_failure_and_leaves_the_table_unchanged(spark):
     url = _derby_url("append_test")
     good = spark.createDataFrame([(1, "a"), (2, None)], "id int, name string")
