@@ -130,13 +130,13 @@ def signatures(shingles: np.ndarray, similarity: Similarity) -> list[np.ndarray]
     return found
 
 
-def _describe(words: int, similarity: Similarity):
+def _describe(words: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seen = WordHasher(fold_case=True), set()
         for batch in batches:
             at = 0
             for texts in binary_portions(batch["text"]):
-                sizes, sets, sketches, signed = [], [], [], []
+                sizes, sets, sketches = [], [], []
                 for shingles in shingle_sets(texts, hasher, words):
                     name = set_id(shingles) if len(shingles) else None
                     new = name is not None and name not in seen
@@ -144,20 +144,39 @@ def _describe(words: int, similarity: Similarity):
                     sizes.append(len(shingles))
                     sets.append(name)
                     sketches.append(parity_sketch(shingles) if new else None)
-                    signed.append(np.concatenate([np.array([], "uint64"), *signatures(shingles, similarity)]).view("int64") if new else None)
                 yield pa.record_batch({
                     "doc_id": batch["doc_id"][at : at + len(texts)],
                     "text_hash": batch["text_hash"][at : at + len(texts)],
                     "size": pa.array(sizes, pa.int64()),
                     "set": pa.array(sets, pa.int64()),
                     "sketch": pa.array(sketches, pa.binary()),
-                    "signatures": pa.array(signed, pa.list_(pa.int64())),
                 })
                 at += len(texts)
 
     return describe
 
 
+def _sign(words: int, similarity: Similarity):
+    """A row for each signature of each set. They are many, so they are shuffled at once and stored nowhere else."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, seen = WordHasher(fold_case=True), set()
+        for batch in batches:
+            for texts in binary_portions(batch["text"]):
+                signed, names = [np.array([], "uint64")], [np.array([], "int64")]
+                for shingles in shingle_sets(texts, hasher, words):
+                    name = set_id(shingles) if len(shingles) else None
+                    if name is None or name in seen:
+                        continue
+                    seen.add(name)
+                    for found in signatures(shingles, similarity):
+                        signed.append(found)
+                        names.append(np.full(len(found), name, "int64"))
+                yield pa.record_batch({"signature": np.concatenate(signed).view("int64"), "set": np.concatenate(names)})
+
+    return sign
+
+
 def _rebuild(words: int):
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(fold_case=True)
@@ -234,16 +253,16 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     spark, similarity = documents.sparkSession, Similarity(percent)
     checkpoint_root(spark)
     folder = work_dir(spark, "shingle-sets")
-    schema = "doc_id long, text_hash long, size long, set long, sketch binary, signatures array<long>"
+    schema = "doc_id long, text_hash long, size long, set long, sketch binary"
     documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    documents.mapInArrow(_describe(words, similarity), schema).write.parquet(folder)
+    documents.mapInArrow(_describe(words), schema).write.parquet(folder)
     described = spark.read.schema(schema).parquet(folder)
     sets = described.where("sketch IS NOT NULL").select("set", "size", "sketch").dropDuplicates(["set"])
 
     # A set stays if it has a neighbour other than itself in its signature's group.
     by_set = "OVER (PARTITION BY signature ORDER BY set)"
     members = (
-        described.select("set", F.explode("signatures").alias("signature"))
+        documents.select("text").mapInArrow(_sign(words, similarity), "signature long, set long")
         .select("signature", "set", F.expr(f"lag(set) {by_set}").alias("before"), F.expr(f"lead(set) {by_set}").alias("after"))
         .where("before <> set OR after <> set")
         .select("signature", "set").distinct()
