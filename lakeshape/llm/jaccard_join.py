@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.llm.components import connected_components
+from lakeshape.llm.settings import lean_steps
 from lakeshape.llm.words import WordHasher, binary_portions, mix
 from lakeshape.session import checkpoint_root, read_table, work_dir
 
@@ -255,8 +256,22 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     folder = work_dir(spark, "shingle-sets")
     schema = "doc_id long, text_hash long, size long, set long, sketch binary"
     documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    documents.mapInArrow(_describe(words), schema).write.parquet(folder)
-    described = spark.read.schema(schema).parquet(folder)
+    with lean_steps(spark):
+        documents.mapInArrow(_describe(words), schema).write.parquet(folder)
+        described = spark.read.schema(schema).parquet(folder)
+        groups = _linked_sets(documents, described, words, similarity)
+
+    labelled = described.select("doc_id", "text_hash", "size", "set").join(groups, described["set"] == groups["node"], "left").select(
+        "doc_id", "text_hash", "size", F.coalesce("component", "set").alias("group")
+    )
+    firsts = labelled.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("first"))
+    return labelled.join(firsts, "group", "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"), "group", "text_hash"
+    )
+
+
+def _linked_sets(documents: DataFrame, described: DataFrame, words: int, similarity: Similarity) -> DataFrame:
+    """``node, component`` for every set that is linked with another."""
     sets = described.where("sketch IS NOT NULL").select("set", "size", "sketch").dropDuplicates(["set"])
 
     # A set stays if it has a neighbour other than itself in its signature's group.
@@ -283,29 +298,25 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     placed = members.join(found, members["set"] == found["node"], "left").select(
         "signature", "set", F.coalesce("component", "set").alias("component")
     )
-    split = placed.groupBy("signature").agg(F.count("*").alias("members"), F.min("component").alias("least"), F.max("component").alias("most"))
-    blocks = F.ceil(F.col("members") / BLOCK).cast("long")
+    split = (
+        placed.groupBy("signature").agg(F.count("*").alias("members"), F.min("component").alias("least"), F.max("component").alias("most"))
+        .where("members > 2 AND least <> most")
+        .select("signature", "members", F.ceil(F.col("members") / BLOCK).cast("long").alias("blocks"))
+        .checkpoint()
+    )
+    rows = split.agg(F.sum(F.col("members") * F.col("blocks"))).first()[0] or 0
     open_rows = (
-        placed.join(split.where("members > 2 AND least <> most").select("signature", blocks.alias("blocks")), "signature")
+        placed.join(split.select("signature", "blocks"), "signature")
         .withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .join(sets, "set")
         .select("signature", "set", "component", "size", "sketch", "block",
                 F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
     )
-    count = members.count()
-    part = F.pmod(F.xxhash64("signature", "left", "right"), F.lit(max(1, math.ceil(count / ROWS_A_TASK))))
+    part = F.pmod(F.xxhash64("signature", "left", "right"), F.lit(max(1, math.ceil(rows / ROWS_A_TASK))))
     rest = open_rows.withColumn("part", part).groupBy("part").applyInArrow(_near_pairs(similarity), "a long, b long").distinct()
     more = _verified(documents, described, rest, words, similarity)
-    groups = connected_components(links.union(more))
-
-    labelled = described.select("doc_id", "text_hash", "size", "set").join(groups, described["set"] == groups["node"], "left").select(
-        "doc_id", "text_hash", "size", F.coalesce("component", "set").alias("group")
-    )
-    firsts = labelled.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("first"))
-    return labelled.join(firsts, "group", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"), "group", "text_hash"
-    )
+    return connected_components(links.union(more))
 
 
 def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
