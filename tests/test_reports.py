@@ -5,9 +5,13 @@ from __future__ import annotations
 import pytest
 from duckdb_compare import assert_matches_sql, duckdb_rows, tables_dir
 
-from lakeshape.plans import customers, enrichment, film_lake, film_metrics, marketplace, names, quality, storage, warehouse
+from lakeshape.plans import customers, enrichment, film_lake, film_metrics, marketplace, names, quality, storage, trends, warehouse
 
 CASES = [
+    (trends.funnel_conversion, trends.FUNNEL_CONVERSION_SQL),
+    (trends.buyer_cohorts, trends.BUYER_COHORTS_SQL),
+    (trends.late_deliveries_and_reviews, trends.LATE_DELIVERIES_AND_REVIEWS_SQL),
+    (trends.title_scores_by_decade, trends.TITLE_SCORES_BY_DECADE_SQL),
     (film_metrics.studio_profit_by_year, film_metrics.STUDIO_PROFIT_BY_YEAR_SQL),
     (film_metrics.genre_budget_bands, film_metrics.GENRE_BUDGET_BANDS_SQL),
     (marketplace.seller_value_by_month, marketplace.SELLER_VALUE_BY_MONTH_SQL),
