@@ -501,7 +501,7 @@ def register_zone_tables(
 
 
 def studio_profit_from_model(model: Mapping[str, DataFrame]) -> DataFrame:
-    """Profit per studio from refined tables (one detail record per title assumed)."""
+    """Profit per studio from refined tables; all records of a title count for each of its studios."""
     studios = (
         model["filme_produtora"].select("imdb_id", "id_produtora").join(model["produtora"], "id_produtora")
         .select("imdb_id", "produtora").distinct()
