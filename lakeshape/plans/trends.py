@@ -1,4 +1,4 @@
-"""Reports over time and outcome: the visit funnel, returning buyers, late deliveries, an artist's decades.
+"""Reports over time and outcome: the visit funnel, returning buyers, late deliveries, artists' careers.
 
 Each one reduces its rows before it joins: visits to counts per product and
 month, reviews to sums per order, orders to one row per buyer and month. Hot
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshape.functions.casts import parse_timestamp_ntz
+from lakeshape.functions.casts import lenient_float, lenient_int, parse_timestamp_ntz
 from lakeshape.plans.film_lake import DEFAULT_ARTIST, TRUSTED_CREDITS_VIEW_SQL, credits_trusted
 from lakeshape.plans.marketplace import distinct_orders
 from lakeshape.session import read_table
@@ -146,3 +146,45 @@ SELECT decada, media_avaliacao, total_votos, total_popularidade FROM a JOIN v US
 def title_scores_by_decade(spark: SparkSession, tables_dir: str, artist: str = DEFAULT_ARTIST) -> DataFrame:
     """How an artist's films were rated and followed, decade by decade."""
     return decade_scores(credits_trusted(read_table(spark, tables_dir, "film_credits"), artist), read_table(spark, tables_dir, "film_details"))
+
+
+def careers(raw_credits: DataFrame, details: DataFrame) -> DataFrame:
+    """Films, active years, ratings, votes and profit of every credited artist; repeated rows change nothing."""
+    credits = raw_credits.where("nomeArtista IS NOT NULL").select(
+        F.col("nomeArtista").alias("ator"), F.col("id").alias("imdb_id"), lenient_int("anoLancamento").alias("lancamento"),
+        lenient_float("notaMedia").alias("media_votos"), lenient_int("numeroVotos").alias("quantidade_votos"),
+    )
+    films = credits.groupBy("ator", "imdb_id").agg(F.min("lancamento").alias("first"), F.max("lancamento").alias("last"))
+    profit = details.distinct().groupBy("imdb_id").agg(
+        F.sum(F.col("receita").cast("bigint") - F.col("orcamento").cast("bigint")).alias("lucro")
+    )
+    figures = films.join(profit, "imdb_id", "left").groupBy("ator").agg(
+        F.count("*").alias("filmes"), F.min("first").alias("primeiro_ano"), F.max("last").alias("ultimo_ano"),
+        F.sum("lucro").alias("lucro_total"),
+    )
+    ratings = credits.select("ator", "imdb_id", "media_votos").distinct().groupBy("ator").agg(
+        F.avg(F.col("media_votos").cast("double")).alias("media_avaliacao")
+    )
+    votes = credits.select("ator", "imdb_id", "quantidade_votos").distinct().groupBy("ator").agg(
+        F.sum("quantidade_votos").alias("total_votos")
+    )
+    return figures.join(ratings, "ator").join(votes, "ator").select(
+        "ator", "filmes", "primeiro_ano", "ultimo_ano", "media_avaliacao", "total_votos", "lucro_total"
+    )
+
+
+ARTIST_CAREERS_SQL = f"""
+WITH c AS ({TRUSTED_CREDITS_VIEW_SQL.replace("nomeArtista = 'Teodoro Valquense'", "nomeArtista IS NOT NULL")}),
+f AS (SELECT nomeArtista AS ator, COUNT(DISTINCT imdb_id) AS filmes, MIN(lancamento) AS primeiro_ano, MAX(lancamento) AS ultimo_ano FROM c GROUP BY 1),
+r AS (SELECT ator, AVG(CAST(media_votos AS DOUBLE)) AS media_avaliacao FROM (SELECT DISTINCT nomeArtista AS ator, imdb_id, media_votos FROM c) GROUP BY 1),
+v AS (SELECT ator, CAST(SUM(quantidade_votos) AS BIGINT) AS total_votos FROM (SELECT DISTINCT nomeArtista AS ator, imdb_id, quantidade_votos FROM c) GROUP BY 1),
+p AS (SELECT ator, CAST(SUM(CAST(receita AS BIGINT) - orcamento) AS BIGINT) AS lucro_total
+      FROM (SELECT DISTINCT nomeArtista AS ator, imdb_id FROM c) JOIN (SELECT DISTINCT * FROM film_details) USING (imdb_id) GROUP BY 1)
+SELECT ator, filmes, primeiro_ano, ultimo_ano, media_avaliacao, total_votos, lucro_total
+FROM f JOIN r USING (ator) JOIN v USING (ator) LEFT JOIN p USING (ator)
+"""
+
+
+def artist_careers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Career figures of every artist in the credits."""
+    return careers(read_table(spark, tables_dir, "film_credits"), read_table(spark, tables_dir, "film_details"))

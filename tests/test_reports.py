@@ -8,6 +8,7 @@ from duckdb_compare import assert_matches_sql, duckdb_rows, tables_dir
 from lakeshape.plans import customers, enrichment, film_lake, film_metrics, marketplace, names, quality, storage, trends, warehouse
 
 CASES = [
+    (trends.artist_careers, trends.ARTIST_CAREERS_SQL),
     (trends.funnel_conversion, trends.FUNNEL_CONVERSION_SQL),
     (trends.buyer_cohorts, trends.BUYER_COHORTS_SQL),
     (trends.late_deliveries_and_reviews, trends.LATE_DELIVERIES_AND_REVIEWS_SQL),
