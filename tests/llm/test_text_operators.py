@@ -8,6 +8,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pytest
 import tiktoken
 
 from lakeshape.llm import bpe_codec, chat_format, compression_rules, lm_backoff, quality_model, site_lines
@@ -89,6 +90,23 @@ def test_backoff_scores_match_brute_force(make_documents):
     assert found[99].n_words == 0 and found[99].score is None
 
 
+@pytest.mark.parametrize("listed", [1_000_000, 4])
+def test_every_word_keeps_its_own_count(make_documents, monkeypatch, listed):
+    monkeypatch.setattr(lm_backoff, "LISTED_WORDS", listed)
+    monkeypatch.setattr(lm_backoff, "LISTED_PAIRS", listed)
+    rng = np.random.default_rng(3)
+    words = [[f"w{int(rank)}" for rank in rng.zipf(1.4, n)] for n in rng.integers(0, 40, 80)]
+    found = {r.doc_id: r for r in lm_backoff.backoff_scores(make_documents(*enumerate(map(" ".join, words)))).collect()}
+    counts, pairs = Counter(w for some in words for w in some), Counter(p for some in words for p in zip(some, some[1:]))
+    for i, some in enumerate(words):
+        other, other_pairs = counts - Counter(some), pairs - Counter(zip(some, some[1:]))
+        share = {w: max(other[w], 1) / other.total() for w in some}
+        score = math.log(share[some[0]]) if some else 0
+        for pair in zip(some, some[1:]):
+            score += math.log(other_pairs[pair] / other[pair[0]] if other_pairs[pair] else 0.4 * share[pair[1]])
+        assert math.isclose(found[i].log_score, score, rel_tol=1e-5, abs_tol=1e-4) and found[i].n_words == len(some)
+
+
 def test_token_ids_equal_the_library_and_decode(make_documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=bpe_codec.SPLIT_PATTERN, mergeable_ranks=bpe_codec.read_ranks(path), special_tokens={})
