@@ -65,8 +65,10 @@ def _measures(bands: Sequence[tuple[int, float, float]], chunk_bytes: int, max_o
             return True
         if outside(text, packer):
             return False
-        chunks = range(0, len(text) - chunk_bytes + 1, chunk_bytes)
-        odd = sum(outside(text[at : at + chunk_bytes], packer) for at in chunks) if len(text) > chunk_bytes else 0
+        if len(text) <= chunk_bytes:
+            return True
+        chunks = [*range(0, len(text) - chunk_bytes, chunk_bytes), len(text) - chunk_bytes]
+        odd = sum(outside(text[at : at + chunk_bytes], packer) for at in chunks)
         return odd <= max_odd_chunks * len(chunks)
 
     def rows(texts: pa.Array) -> Iterator[tuple]:
@@ -103,8 +105,8 @@ def measure_texts(
 
     Words are runs of characters other than ASCII white space. Null and empty
     texts have counts of 0 and are typical; the base rules reject them. The last
-    chunk counts only if it is full, so texts up to a chunk long are judged as a
-    whole alone.
+    chunk ends with the text and may overlap the one before, so that all of them
+    are full. Texts up to a chunk long are judged as a whole alone.
     """
     return documents.withColumn("measures", _measures(bands, chunk_bytes, max_odd_chunks)(F.col(f"`{text}`")))
 

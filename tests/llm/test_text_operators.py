@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import string
 from collections import Counter
+from pydoc_data.topics import topics
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ import tiktoken
 
 from lakeshape.llm import bpe_codec, chat_format, compression_rules, lm_backoff, quality_model, site_lines
 
+PROSE = " ".join(" ".join(topics.values()).split())
 LOG = "conv_id long, seq long, message long, kind string, role string, text string"
 
 
@@ -43,6 +46,21 @@ def test_compression_bands_reject_repetitive_and_random_text(make_documents):
     assert {r.doc_id: r.measures.typical for r in rows} == {1: True, 2: False, 3: True, 4: True, 5: True}
 
 
+def random_words(letters, length):
+    """Made-up junk."""
+    rng = np.random.default_rng(4)
+    return " ".join("".join(rng.choice(list(letters), rng.integers(3, 10))) for _ in range(length // 4))[:length]
+
+
+def judged(make_documents, *texts):
+    return [r.measures.typical for r in compression_rules.measure_texts(make_documents(*enumerate(texts))).orderBy("doc_id").collect()]
+
+
+def test_junk_counts_wherever_it_stands(make_documents):
+    prose, junk = PROSE[:4096], random_words(string.ascii_letters + string.digits, 4000)
+    assert judged(make_documents, prose + junk, junk + prose, PROSE[:8096]) == [False, False, True]
+
+
 def test_counts_of_repeated_windows_and_lines():
     assert compression_rules.repeated_window_words(b"a b c d a b c".split()) == 6
     assert compression_rules.repeated_window_words(b"a a a a".split()) == 4
