@@ -22,10 +22,15 @@ from pyspark.sql import functions as F
 from lakeshape.session import read_table
 
 #: From how many bytes on a band holds, its lowest and its highest ratio. Longer prose compresses better.
-BANDS = ((0, 0.4, 2.5), (250, 1.0, 3.0), (1_000, 1.4, 3.5), (4_000, 1.5, 4.0), (20_000, 1.6, 5.0))
+#: The lowest ratios are just below those of clean English, French, German and Spanish; other scripts need their own.
+BANDS = (
+    (0, 0.4, 2.5), (250, 1.2, 3.0), (350, 1.25, 3.0), (500, 1.33, 3.0), (700, 1.43, 3.0), (1_000, 1.53, 3.5),
+    (1_400, 1.65, 3.5), (2_000, 1.74, 3.5), (2_800, 1.84, 3.5), (4_000, 1.93, 4.0), (6_000, 2.04, 4.0),
+    (8_000, 2.1, 4.0), (12_000, 2.16, 4.0), (20_000, 2.2, 5.0),
+)
 CHUNK_BYTES = 4_096
 #: A text fails if more than this share of its chunks is outside their band.
-MAX_ODD_CHUNKS = 1 / 3
+MAX_ODD_CHUNKS = 0.1
 LEVEL = 3
 
 SPACES = b" \t\n\r\x0b\f"

@@ -43,7 +43,7 @@ def test_compression_bands_reject_repetitive_and_random_text(make_documents):
     words = [f"w{i * 7919 % 1009}" for i in range(2000)]
     texts = {1: " ".join(words[:900]), 2: "same old line " * 500, 3: np.random.default_rng(0).bytes(3000).hex(), 4: None, 5: ""}
     rows = compression_rules.measure_texts(make_documents(*texts.items())).collect()
-    assert {r.doc_id: r.measures.typical for r in rows} == {1: True, 2: False, 3: True, 4: True, 5: True}
+    assert {r.doc_id: r.measures.typical for r in rows} == {1: True, 2: False, 3: False, 4: True, 5: True}
 
 
 def random_words(letters, length):
@@ -61,6 +61,22 @@ def test_junk_counts_wherever_it_stands(make_documents):
     assert judged(make_documents, prose + junk, junk + prose, PROSE[:8096]) == [False, False, True]
 
 
+def test_random_words_are_rejected_and_prose_is_not(make_documents):
+    mixed = string.ascii_letters + string.digits + "+/"
+    junk = [random_words(mixed, n) for n in (300, 600, 900, 3_000)]
+    junk += [random_words(string.ascii_lowercase, n) for n in (2_000, 5_000, 30_000)]
+    junk += [random_words("0123456789abcdef", n) for n in (6_000, 30_000)]
+    assert judged(make_documents, *junk) == [False] * len(junk)
+    clean = [PROSE[at : at + n] for n in (300, 600, 1_200, 3_000, 10_000, 24_000) for at in (0, 150_000)]
+    assert judged(make_documents, *clean) == [True] * len(clean)
+
+
+def test_a_block_of_junk_inside_prose_is_rejected(make_documents):
+    blocks = random_words(string.ascii_lowercase, 8_000), ("the same again " * 600)[:8_000]
+    texts = [PROSE[:8_000] + block + PROSE[8_000:16_000] for block in blocks]
+    assert judged(make_documents, *texts) == [False, False]
+
+
 def test_counts_of_repeated_windows_and_lines():
     assert compression_rules.repeated_window_words(b"a b c d a b c".split()) == 6
     assert compression_rules.repeated_window_words(b"a a a a".split()) == 4
