@@ -2,7 +2,8 @@
 
 Menus, banners and footers stand on many pages of one site and mean nothing
 there. For every site this counts on how many of its pages each line stands,
-and drops lines whose share of the site's pages exceeds a ratio.
+and drops lines whose share of the site's pages exceeds a ratio. Pages with the
+same text count once, so that copies do not make their own lines frequent.
 
 Lines are compared by a 64-bit hash, without white space around them. A site's
 boilerplate is short however large the site is: pages of L lines on average
@@ -29,9 +30,11 @@ def _lines(text: Column) -> Column:
 
 def boilerplate_lines(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
     """The hashes of each site's boilerplate lines: ``site`` and array ``common``, from ``site, text``."""
-    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
+    pages = pages.withColumn("page", F.xxhash64("text"))
+    totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
     hashes = F.array_distinct(F.transform(F.filter(_lines(F.col("text")), lambda x: F.trim(x) != ""), _line_hash))
-    counts = pages.select("site", F.explode(hashes).alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
+    texts = pages.select("site", "page", hashes.alias("lines")).dropDuplicates(["site", "page"])
+    counts = texts.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
     often = counts.where(F.col("n") >= min_pages)
     return (
         often.join(totals.withColumnRenamed("site", "of_site"), F.col("site").eqNullSafe(F.col("of_site")))
@@ -47,17 +50,15 @@ def drop_boilerplate(
     text: str = "text",
     ratio: float = 0.05,
     min_pages: int = 3,
-    max_loss: float = 0.5,
 ) -> DataFrame:
     """Take lines that stand on more than ``ratio`` of their site's pages out of ``text``.
 
     Adds ``dropped_lines``. A line must stand on ``min_pages`` pages at least,
-    so that small sites lose nothing by chance. A page that would lose more than
-    ``max_loss`` of its characters is left as it is: it is a copy of other
-    pages rather than a page with boilerplate, and copies are for the duplicate
-    search. Blank lines stay. Null texts stay null and count as pages; pages
-    with a null site form a site of their own; repeated rows are pages of their
-    own. Other columns are passed on.
+    so that small sites lose nothing by chance. Pages of a site with the same text
+    count as one. Near copies do not: if they are more than ``ratio`` of a site,
+    all of them lose the lines they share. Blank lines stay. Null texts stay null
+    and count as one page; pages with a null site form a site of their own. Other
+    columns are passed on.
     """
     folder = work_dir(pages.sparkSession, "boilerplate")
     boilerplate_lines(pages.select(F.col(site).alias("site"), F.col(text).alias("text")), ratio, min_pages).write.parquet(folder)
@@ -69,11 +70,10 @@ def drop_boilerplate(
     old = F.col(f"p.`{text}`")
     kept = F.filter(_lines(old), lambda x: ~F.array_contains("common", _line_hash(x)))
     cleaned = joined.withColumn("kept", F.when(F.col("common").isNotNull(), kept))
-    new = F.array_join("kept", "\n")
-    fits = F.col("kept").isNotNull() & (F.char_length(new) >= (1 - max_loss) * F.char_length(old))
-    return cleaned.withColumn("fits", fits).select(
-        *(F.when(F.col("fits"), new).otherwise(old).alias(text) if c == text else F.col(f"p.`{c}`") for c in columns),
-        F.when(F.col("fits"), F.size(_lines(old)) - F.size("kept")).otherwise(0).cast("long").alias("dropped_lines"),
+    new = F.when(F.col("kept").isNotNull(), F.array_join("kept", "\n")).otherwise(old)
+    dropped = F.when(F.col("kept").isNotNull(), F.size(_lines(old)) - F.size("kept")).otherwise(0)
+    return cleaned.select(
+        *(new.alias(text) if c == text else F.col(f"p.`{c}`") for c in columns), dropped.cast("long").alias("dropped_lines")
     )
 
 

@@ -84,11 +84,19 @@ def test_counts_of_repeated_windows_and_lines():
 
 
 def test_common_lines_go_but_copied_pages_stay(make_documents):
-    pages = [(i, f"menu\nstory {i} told at some length\n\nmenu") for i in range(20)] + [(90 + i, "menu") for i in range(3)]
+    pages = [(i, f"menu\nstory {i} told at some length\n\nmenu") for i in range(20)] + [(90 + i, "a tale\nof its own") for i in range(5)]
     pages += [(50, None), (51, ""), (52, "menu\nalone", "other")]
     found = {r.doc_id: (r.text, r.dropped_lines) for r in site_lines.drop_boilerplate(make_documents(*pages)).collect()}
     assert found[3] == ("story 3 told at some length\n", 2)
-    assert found[90] == ("menu", 0) and found[50] == (None, 0) and found[51] == ("", 0) and found[52] == ("menu\nalone", 0)
+    assert all(found[90 + i] == ("a tale\nof its own", 0) for i in range(5))
+    assert found[50] == (None, 0) and found[51] == ("", 0) and found[52] == ("menu\nalone", 0)
+
+
+def test_short_pages_lose_long_boilerplate_too(make_documents):
+    footer = "all rights reserved, write to us about anything"
+    pages = [(i, f"{footer}\nnote {i}\n{footer}") for i in range(20)] + [(90 + i, footer) for i in range(3)]
+    found = {r.doc_id: (r.text, r.dropped_lines) for r in site_lines.drop_boilerplate(make_documents(*pages)).collect()}
+    assert found[3] == ("note 3", 2) and found[90] == ("", 1)
 
 
 def test_classifier_learns_held_out_texts(spark, make_documents):
