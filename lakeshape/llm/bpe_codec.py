@@ -15,11 +15,10 @@ a token. A piece that is a token as a whole is not taken apart.
 from __future__ import annotations
 
 import base64
+import contextlib
 import os
-import re
 import sys
-import types
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import duckdb
 import numpy as np
@@ -29,21 +28,20 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshape.llm.worker_memory import Remembered, in_portions
 from lakeshape.session import read_table
 
 #: How texts are split before merging; it belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: White space with the word behind it. No piece has white space after other characters, so none spans two of these.
-CHUNK_PATTERN = r"[{0}]*[^{0}]+|[{0}]+".format(r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000")
-#: These bound a task's memory: entries in the newer half of what it remembers, pieces merged and characters encoded at once.
-REMEMBERED = 250_000
+#: These bound a task's memory: characters of pieces that it remembers, and pieces merged at once.
+REMEMBERED_CHARS = 3_000_000
 PIECES_AT_ONCE = 20_000
-CHARS_AT_ONCE = 1_000_000
-#: Merges of a piece in one query. Longer pieces go on in the next one, as a query holds all its steps.
+#: Merges of a piece in one query, and rows that its steps hold in all. Longer pieces go on in the next query.
 STEPS_AT_ONCE = 40
+STEP_ROWS = 4_000_000
 
 # A row knows where its follower is, so a merge rewrites one row and drops another.
-MERGE_STEPS_SQL = f"""
+MERGE_STEPS_SQL = """
 WITH RECURSIVE step(piece, depth, pos, token, follower) AS (
     SELECT piece, 0, pos, token, follower FROM start
     UNION ALL
@@ -61,7 +59,7 @@ WITH RECURSIVE step(piece, depth, pos, token, follower) AS (
         )
         GROUP BY piece
     ) b ON b.piece = t.piece
-    WHERE t.pos <> b.gone AND t.depth < {STEPS_AT_ONCE}
+    WHERE t.pos <> b.gone AND t.depth < {steps}
 )
 SELECT piece, depth, pos, token, follower
 FROM step JOIN (SELECT piece, max(depth) AS depth FROM step GROUP BY piece) USING (piece, depth)
@@ -92,36 +90,15 @@ def merge_table(ranks: dict[bytes, int]) -> pa.Table:
     return pa.table({name: pa.array([r[i] for r in rows], pa.int32()) for i, name in enumerate(("first", "second", "merged"))})
 
 
-class Memory:
-    """Remembers values of at least the last ``REMEMBERED`` keys asked for, and at most twice as many."""
-
-    def __init__(self) -> None:
-        self.new: dict[str, bytes] = {}
-        self.old: dict[str, bytes] = {}
-
-    def fill(self, keys: set[str], learn: Callable[[list[str]], Iterable[bytes]]) -> dict[str, bytes]:
-        """A table that has all ``keys``; ``learn`` gives the values of unknown ones."""
-        if len(self.new) > REMEMBERED:
-            self.old, self.new = self.new, {}
-        missing = keys - self.new.keys()
-        known = missing & self.old.keys()
-        self.new.update((key, self.old[key]) for key in known)
-        unknown = list(missing - known)
-        if unknown:
-            self.new.update(zip(unknown, learn(unknown)))
-        return self.new
-
-
 class Codec:
-    """Encodes and decodes texts in one Python worker."""
+    """Encodes and decodes texts within one task. ``close`` gives its tables free."""
 
     def __init__(self, ranks: dict[bytes, int], merges: pa.Table, pattern: str) -> None:
         self.ranks = ranks
         self.single = np.array([ranks[bytes([i])] for i in range(256)], "int32")
         self.split = regex.compile(pattern).findall
-        self.chunks = re.compile(CHUNK_PATTERN).findall
-        self.known_chunks, self.known_pieces = Memory(), Memory()
-        self.db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "250MB"})
+        self.known = Remembered(REMEMBERED_CHARS)
+        self.db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "500MB", "temp_directory": ""})
         self.db.register("merge_rows", merges)
         self.db.sql("CREATE TABLE merges AS SELECT * FROM merge_rows")
         # One character for each byte, since a token can be part of a character.
@@ -129,6 +106,9 @@ class Codec:
         self.db.register("tokens", pa.table({"token": pa.array(ranks.values(), pa.int32()), "chars": chars}))
         self.db.sql("CREATE TABLE vocabulary AS SELECT * FROM tokens")
 
+    def close(self) -> None:
+        self.db.close()
+
     def _merge(self, pieces: list[bytes]) -> list[bytes]:
         """Merge single bytes to tokens until no pair is left."""
         lengths = np.array([len(piece) for piece in pieces])
@@ -143,13 +123,14 @@ class Codec:
         done = [b""] * len(pieces)
         while start.num_rows:
             self.db.register("start", start)
-            state = self.db.sql(MERGE_STEPS_SQL).to_arrow_table()
+            steps = max(1, min(STEPS_AT_ONCE, STEP_ROWS // start.num_rows))
+            state = self.db.sql(MERGE_STEPS_SQL.format(steps=steps)).to_arrow_table()
             piece, depth, token = (state[c].to_numpy() for c in ("piece", "depth", "token"))
             tokens = token.astype("<u4")
             cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(piece)]
             for a, b in zip(cuts, cuts[1:]):
                 done[piece[a]] = tokens[a:b].tobytes()
-            start = state.filter(pa.array(depth == STEPS_AT_ONCE)).drop_columns(["depth"])
+            start = state.filter(pa.array(depth == steps)).drop_columns(["depth"])
         return done
 
     def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
@@ -160,16 +141,11 @@ class Codec:
             for piece in some:
                 yield self.ranks[piece].to_bytes(4, "little") if piece in self.ranks else next(merged)
 
-    def _encode_chunks(self, chunks: list[str]) -> Iterator[bytes]:
-        split = [self.split(chunk) for chunk in chunks]
-        known = self.known_pieces.fill({piece for pieces in split for piece in pieces}, self._encode_pieces)
-        return (b"".join([known[piece] for piece in pieces]) for pieces in split)
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = [self.chunks(text) for text in texts]
-        known = self.known_chunks.fill({chunk for chunks in split for chunk in chunks}, self._encode_chunks)
-        return [b"".join([known[chunk] for chunk in chunks]) for chunks in split]
+        split = [self.split(text) for text in texts]
+        known = self.known.fill(set().union(*split), self._encode_pieces)
+        return [b"".join([known[piece] for piece in pieces]) for pieces in split]
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes that each text's ids stand for."""
@@ -184,18 +160,6 @@ class Codec:
         return [decoded.get(i, "").encode("latin-1") for i in range(len(encoded))]
 
 
-def _in_portions(values: Iterable, most: int) -> Iterator[list]:
-    portion, length = [], 0
-    for value in values:
-        portion.append(value)
-        length += len(value)
-        if length >= most:
-            yield portion
-            portion, length = [], 0
-    if portion:
-        yield portion
-
-
 class BytePairEncoding:
     """A rank file as DataFrame operations. The driver reads the file; executors need no copy of it."""
 
@@ -203,28 +167,24 @@ class BytePairEncoding:
         ranks = read_ranks(ranks_path)
         merges = merge_table(ranks)
 
-        def codec() -> Codec:
-            # Python workers outlive their tasks; what one has learned serves the next.
-            held = sys.modules.setdefault("_byte_pair_codecs", types.ModuleType("_byte_pair_codecs")).__dict__
-            key = f"{len(ranks)}:{ranks_path}:{pattern}"
-            if key not in held:
-                held[key] = Codec(ranks, merges, pattern)
-            return held[key]
-
-        def encode(texts: pa.Array) -> pa.Array:
-            portions = _in_portions((text.as_py() or "" for text in texts), CHARS_AT_ONCE)
-            return pa.concat_arrays([pa.array([], pa.binary()), *(pa.array(codec().encode(some), pa.binary()) for some in portions)])
+        def through(convert: Callable[[Codec, list], list], kind: pa.DataType, empty: str | bytes):
+            # A codec for each task: Python workers outlive tasks, and would keep what it holds.
+            def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+                with contextlib.closing(Codec(ranks, merges, pattern)) as codec:
+                    for values in batches:
+                        portions = in_portions(value.as_py() or empty for value in values)
+                        yield pa.array([found for some in portions for found in convert(codec, some)], kind)
 
-        def decode(ids: pa.Array) -> pa.Array:
-            portions = _in_portions((value.as_py() or b"" for value in ids), CHARS_AT_ONCE)
-            return pa.concat_arrays([pa.array([], pa.binary()), *(pa.array(codec().decode(some), pa.binary()) for some in portions)])
+            return run
 
-        def both(texts: pa.Array) -> pa.Array:
-            ids = encode(texts)
-            return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+        def both(codec: Codec, texts: list[str]) -> list[dict[str, bytes]]:
+            ids = codec.encode(texts)
+            return [{"ids": i, "decoded": d} for i, d in zip(ids, codec.decode(ids))]
 
+        encode, decode = through(Codec.encode, pa.binary(), ""), through(Codec.decode, pa.binary(), b"")
+        both_ways = through(both, pa.struct({"ids": pa.binary(), "decoded": pa.binary()}), "")
         self._encode, self._decode = F.arrow_udf(encode, "binary"), F.arrow_udf(decode, "binary")
-        self._both = F.arrow_udf(both, "struct<ids binary, decoded binary>")
+        self._both = F.arrow_udf(both_ways, "struct<ids binary, decoded binary>")
 
     def encode(self, documents: DataFrame, text: str = "text", ids: str = "ids") -> DataFrame:
         """Add ``ids``: the whole text's token ids, four bytes each, lowest first. Null and empty texts have none.
