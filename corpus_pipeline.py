@@ -52,11 +52,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text."""
+    """Token ids of each document, and whether they decode to its text.
+
+    The documents' files are in training order. ``part`` and ``row`` say where in
+    them a document stands, so sorting by these two gives that order again.
+    """
     bpe = bpe_codec.BytePairEncoding(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    coded = bpe.round_trip(docs.select("doc_id", "source", "text"))
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int").alias("part")
+    coded = bpe.round_trip(docs.select("doc_id", "source", "text", part, F.col("_metadata.row_index").alias("row")))
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return coded.select("doc_id", "source", "ids", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), same.alias("round_trip"))
+    n_tokens = F.floor(F.octet_length("ids") / 4).alias("n_tokens")
+    return coded.select("part", "row", "doc_id", "source", "ids", n_tokens, same.alias("round_trip"))
 
 
 STAGES = [
