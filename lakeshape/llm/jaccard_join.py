@@ -43,7 +43,7 @@ from lakeshape.session import checkpoint_root, read_table, work_dir
 
 #: Sets of one signature that are compared as one block, and rows of such blocks in a task.
 BLOCK = 2_000
-ROWS_A_TASK = 50_000
+ROWS_A_TASK = 12_000
 PLACES = np.array([0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xFF51AFD7ED558CCD, 0x9FB21C651E98DF25, 0xA0761D6478BD642F], "uint64")
 
 
