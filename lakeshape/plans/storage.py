@@ -20,7 +20,7 @@ from lakeshape.functions.casts import parse_timestamp_ntz
 from lakeshape.operators.modeling import rejoin_vertical, split_vertical
 from lakeshape.plans.film_lake import DETAILS_SCHEMA
 from lakeshape.plans.marketplace import distinct_orders
-from lakeshape.plans.warehouse import WAREHOUSE_TABLES, build_warehouse
+from lakeshape.plans.warehouse import READ_KEYS, WAREHOUSE_TABLES, build_warehouse, sales_by_month_and_category
 from lakeshape.session import read_table, work_dir
 from lakeshape.sources import catalog, documents, files, jdbc
 
@@ -307,9 +307,8 @@ def load_warehouse(
 ) -> DataFrame:
     """Build the five tables and append each, all or nothing, to ``schema`` in the store.
 
-    One status row per table: rows appended (0 when its append failed) and
-    whether it committed. A failing table's whole error is logged and the others
-    still load.
+    One status row per table: rows appended (0 when its append failed), whether it
+    committed, and otherwise the ``reason``. The other tables still load.
     """
     jdbc.ensure_schema(spark, url, schema, properties)
     results = []
@@ -317,8 +316,16 @@ def load_warehouse(
         written, loaded, error = jdbc.append_atomic(spark, table, url, f"{schema}.{name}", properties)
         if error:
             LOG.error("%s was not loaded: %s", name, error)
-        results.append((name, written, loaded))
-    return spark.createDataFrame(results, "table_name string, rows_written bigint, loaded boolean")
+        results.append((name, written, loaded, error))
+    return spark.createDataFrame(results, "table_name string, rows_written bigint, loaded boolean, reason string")
+
+
+def read_warehouse(
+    spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, schema: str = "ecommerce", slices: int = 4
+) -> dict[str, DataFrame]:
+    """The five stored tables, each read over ``slices`` connections."""
+    props = {**dict(properties or {}), "preferTimestampNTZ": "true"}
+    return {name: jdbc.read_table_by_text(spark, url, f"{schema}.{name}", key, slices, props) for name, key in READ_KEYS.items()}
 
 
 def _warehouse_inputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -349,7 +356,39 @@ def warehouse_load(
     """Read the six staged sources, build the warehouse and append it to the store."""
     if url is None:
         url, properties = embedded_database()
-    return load_warehouse(spark, _warehouse_inputs(spark, tables_dir), url, properties, schema)
+    return load_warehouse(spark, _warehouse_inputs(spark, tables_dir), url, properties, schema).drop("reason")
+
+
+WAREHOUSE_SALES_SQL = """
+WITH lines AS (SELECT DISTINCT order_id, order_item_id, product_id, price, freight_value FROM order_lines),
+orders AS (
+    SELECT DISTINCT order_id, CAST(date_trunc('month', strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S')) AS DATE) AS mes FROM shop_orders
+),
+sales AS (SELECT * FROM lines JOIN orders USING (order_id) LEFT JOIN catalog_products USING (product_id)),
+reviews AS (SELECT DISTINCT * EXCLUDE (_id) FROM product_reviews),
+scores AS (
+    SELECT mes, product_category_name, AVG(CAST(review_score AS INT)) AS nota_media
+    FROM (SELECT DISTINCT mes, product_category_name, order_id FROM sales) JOIN reviews USING (order_id) GROUP BY ALL
+)
+SELECT s.mes, s.product_category_name AS categoria, COUNT(DISTINCT order_id) AS pedidos, COUNT(*) AS itens,
+       SUM(price) AS valor, SUM(freight_value) AS frete, ANY_VALUE(nota_media) AS nota_media
+FROM sales s LEFT JOIN scores c ON s.mes = c.mes AND s.product_category_name IS NOT DISTINCT FROM c.product_category_name
+GROUP BY ALL
+"""
+
+
+def warehouse_sales_end_to_end(
+    spark: SparkSession, tables_dir: str, url: str | None = None, properties: Mapping[str, str] | None = None,
+    schema: str = "ecommerce",
+) -> DataFrame:
+    """Load the warehouse from its raw sources, then report sales per month and category from the stored tables alone."""
+    if url is None:
+        url, properties = embedded_database()
+    loads = load_warehouse(spark, _warehouse_inputs(spark, tables_dir), url, properties, schema)
+    failed = loads.where("NOT loaded").collect()
+    if failed:
+        raise RuntimeError("not loaded: " + "; ".join(f"{row.table_name}: {row.reason}" for row in failed))
+    return sales_by_month_and_category(read_warehouse(spark, url, properties, schema))
 
 
 def _distinct_counts_sql() -> str:
@@ -382,8 +421,7 @@ def warehouse_rerun_append(
     for _ in range(2):
         load_warehouse(spark, sources, url, properties, schema).collect()
     parts = []
-    for name in WAREHOUSE_TABLES:
-        stored = jdbc.read_table(spark, url, f"{schema}.{name}", properties)
+    for name, stored in read_warehouse(spark, url, properties, schema).items():
         # Grouping on every column counts copies per distinct row (nulls compare equal) in one pass.
         copies = stored.groupBy(*stored.columns).agg(F.count(F.lit(1)).alias("copies"))
         parts.append(
