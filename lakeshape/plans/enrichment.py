@@ -15,6 +15,8 @@ are stored first and then parsed by the same code.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from lakeshape.functions.arrays import first_field, pluck_field
 from lakeshape.session import read_table, stored, work_dir
 from lakeshape.sources import files, lake
-from lakeshape.sources.replies import REPLY_SCHEMA, fetch_replies, latest_replies
+from lakeshape.sources.replies import Coverage, ReplyStore, fetch_replies, latest_replies
 
 DEFAULT_ARTIST = "Teodoro Valquense"
 DEFAULT_SERVICE = "film-service"
@@ -53,8 +55,8 @@ def artist_ids(credits: DataFrame, artist: str = DEFAULT_ARTIST) -> DataFrame:
     return credits.filter(F.col("nomeArtista") == F.lit(artist)).select(F.col("id").alias("imdb_id"))
 
 
-def resolve_ids(keys: DataFrame, replies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(resolved ``imdb_id, id_movie``, rejects ``imdb_id, reason``) from ``find`` replies."""
+def _tagged_ids(keys: DataFrame, replies: DataFrame) -> DataFrame:
+    """``imdb_id, id_movie, reason`` for each distinct key; ``reason`` says why it was not resolved."""
     distinct_keys = keys.select("imdb_id").distinct()
     found = latest_replies(replies, "find").withColumnRenamed("request_key", "imdb_id")
     joined = distinct_keys.join(found, "imdb_id", "left")
@@ -64,14 +66,21 @@ def resolve_ids(keys: DataFrame, replies: DataFrame) -> tuple[DataFrame, DataFra
         .when(~is_json_object(F.col("body")), F.lit(MALFORMED))
         .when(first_id.isNull(), F.lit(NO_RESULT))
     )
-    tagged = joined.select("imdb_id", first_id.alias("id_movie"), reason.alias("reason"))
-    resolved = tagged.filter(F.col("reason").isNull()).select("imdb_id", "id_movie")
-    rejects = tagged.filter(F.col("reason").isNotNull()).select("imdb_id", "reason")
-    return resolved, rejects
+    return joined.select("imdb_id", first_id.alias("id_movie"), reason.alias("reason"))
 
 
-def fetch_details(resolved: DataFrame, replies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(detail records, rejects ``id_movie, reason``) from ``movie`` replies."""
+def _split_ids(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    missed = F.col("reason").isNotNull()
+    return tagged.filter(~missed).select("imdb_id", "id_movie"), tagged.filter(missed).select("imdb_id", "reason")
+
+
+def resolve_ids(keys: DataFrame, replies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(resolved ``imdb_id, id_movie``, rejects ``imdb_id, reason``) from ``find`` replies."""
+    return _split_ids(_tagged_ids(keys, replies))
+
+
+def _tagged_details(resolved: DataFrame, replies: DataFrame) -> DataFrame:
+    """``id_movie``, the parsed reply ``d`` and the ``reason`` why it is not kept, for each distinct film id."""
     ids = resolved.select("id_movie").distinct().withColumn("request_key", F.col("id_movie").cast("string"))
     joined = ids.join(latest_replies(replies, "movie"), "request_key", "left")
     body = F.col("body")
@@ -80,7 +89,10 @@ def fetch_details(resolved: DataFrame, replies: DataFrame) -> tuple[DataFrame, D
         .when(~is_json_object(body), F.lit(MALFORMED))
         .when(~F.array_contains(F.json_object_keys(body), "original_title"), F.lit(NO_TITLE))
     )
-    tagged = joined.select("id_movie", F.from_json(body, DETAIL_SCHEMA).alias("d"), reason.alias("reason"))
+    return joined.select("id_movie", F.from_json(body, DETAIL_SCHEMA).alias("d"), reason.alias("reason"))
+
+
+def _split_details(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     kept = tagged.filter(F.col("reason").isNull()).select(
         F.col("d.imdb_id").alias("imdb_id"),
         F.col("d.original_language").alias("lingua_original"),
@@ -94,6 +106,11 @@ def fetch_details(resolved: DataFrame, replies: DataFrame) -> tuple[DataFrame, D
     return kept, rejects
 
 
+def fetch_details(resolved: DataFrame, replies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(detail records, rejects ``id_movie, reason``) from ``movie`` replies."""
+    return _split_details(_tagged_details(resolved, replies))
+
+
 def _artist_keys(spark: SparkSession, tables_dir: str, artist: str) -> DataFrame:
     return artist_ids(read_table(spark, tables_dir, "film_credits"), artist)
 
@@ -175,8 +192,8 @@ def run_enrichment(
 
     Writes the key list, the resolved-id CSV (header ``id_movie``), the detail
     records as JSON arrays and both rejects tables; a failed write raises and
-    fails the run, and leaves what an earlier run of the date wrote there.
-    Returns the folders written.
+    fails the run, and leaves what an earlier run of the date wrote there. Replies
+    are looked up and parsed once. Returns the folders written.
     """
     spark = credits.sparkSession
 
@@ -184,8 +201,8 @@ def run_enrichment(
         return lake.dated_path(f"{root.rstrip('/')}/Raw/{service}/{fmt}", run_date)
 
     keys = artist_ids(credits, artist)
-    resolved, id_rejects = resolve_ids(keys, replies)
-    details, detail_rejects = fetch_details(resolved, replies)
+    resolved, id_rejects = _split_ids(stored(_tagged_ids(keys, replies), "tagged-ids"))
+    details, detail_rejects = _split_details(stored(_tagged_details(resolved, replies), "tagged-details"))
     paths = {
         "keys": f"{folder('txt')}/imdb_ids",
         "resolved": f"{folder('csv')}/resolved_ids",
@@ -229,16 +246,31 @@ def live_title_enrichment(
     """Enrichment against the live service: call, store raw replies, then parse them.
 
     ``transport`` is a callable ``(kind, key) -> (status, body)`` such as
-    ``sources.replies.HttpTransport``. Find replies are stored before the
-    film ids are resolved from them, and movie replies before the details are
-    parsed, so reruns of a failed task never re-parse different answers.
+    ``sources.replies.HttpTransport``. Replies are kept under the run date, so a
+    repeated run of the date only calls for what is still missing.
+    """
+    kept = lake.dated_path(f"{root.rstrip('/')}/Raw/{DEFAULT_SERVICE}/replies", run_date)
+    store = ReplyStore(credits.sparkSession, kept)
+    ask = functools.partial(fetch_replies, key_col="request_key", transport=transport, concurrency=concurrency)
+    return resume_enrichment(credits, store, ask, root, run_date, artist)[0]
+
+
+def resume_enrichment(
+    credits: DataFrame,
+    store: ReplyStore,
+    ask: Callable[..., DataFrame],
+    root: str,
+    run_date: str | dt.date = DEFAULT_RUN_DATE,
+    artist: str = DEFAULT_ARTIST,
+) -> tuple[dict[str, str], list[Coverage]]:
+    """Finish an enrichment with the replies in ``store``, asking the service only for those it lacks.
+
+    ``ask(keys, kind=...)`` returns replies to a table of distinct ``request_key``.
+    Each is stored before it is parsed. Returns the folders written, and how many
+    keys of each kind were served from the store and by the service.
     """
-    spark = credits.sparkSession
-    stored = lake.dated_path(f"{root.rstrip('/')}/Raw/{DEFAULT_SERVICE}/replies", run_date)
     keys = artist_ids(credits, artist)
-    fetch_replies(keys, "imdb_id", "find", transport, concurrency).write.mode("overwrite").parquet(f"{stored}/find")
-    find_replies = spark.read.schema(REPLY_SCHEMA).parquet(f"{stored}/find")
-    resolved, _ = resolve_ids(keys, find_replies)
-    fetch_replies(resolved, "id_movie", "movie", transport, concurrency).write.mode("overwrite").parquet(f"{stored}/movie")
-    all_replies = spark.read.schema(REPLY_SCHEMA).parquet(f"{stored}/find", f"{stored}/movie")
-    return run_enrichment(credits, all_replies, root, run_date, artist)
+    found = store.complete(keys.select(F.col("imdb_id").alias("request_key")), "find", ask)
+    resolved = resolve_ids(keys, store.replies())[0].select(F.col("id_movie").cast("string").alias("request_key"))
+    details = store.complete(resolved, "movie", ask)
+    return run_enrichment(credits, store.replies(), root, run_date, artist), [found, details]

@@ -95,7 +95,7 @@ def run_name_frequency(
     """
     names = typed_names(files.read_csv_text(spark, input_path, sep=sep))
     save_partitioned(names, table)
-    reports = name_reports(spark.table(table).select("nome", "sexo", "total", "ano"))
+    reports = name_reports(catalog.read_partitioned(spark, table).select("nome", "sexo", "total", "ano"))
     if report_dir:
         for name, report in reports.items():
             report.write.mode("overwrite").parquet(f"{report_dir.rstrip('/')}/{name}")
@@ -115,7 +115,7 @@ def name_frequency_job(spark: SparkSession, tables_dir: str, table: str = DEFAUL
     files.write_csv(read_table(spark, tables_dir, "name_counts"), raw_folder)
     qualified = f"{_scratch_database(spark, 'names')}.{table}"
     run_name_frequency(spark, raw_folder, qualified, report_dir=work_dir(spark, "names-reports"))
-    return spark.table(qualified).select("nome", "sexo", "total", "ano")
+    return catalog.read_partitioned(spark, qualified).select("nome", "sexo", "total", "ano")
 
 
 def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:

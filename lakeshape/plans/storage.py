@@ -130,7 +130,7 @@ def partitioned_orders_write(spark: SparkSession, tables_dir: str, table: str =
     with_year = orders.withColumn("year", F.year(parse_timestamp_ntz("order_purchase_timestamp")).cast("int"))
     qualified = f"`{database}`.`{table}`"
     catalog.save_partitioned(with_year, qualified, ["order_status", "year"])
-    return spark.table(qualified).groupBy("order_status", "year").agg(F.count(F.lit(1)).alias("rows"))
+    return catalog.read_partitioned(spark, qualified).groupBy("order_status", "year").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def _marketplace(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lakeshape.sources.lake import row_counts
 
@@ -66,16 +68,42 @@ def global_view(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(f"{database}.{name}")
 
 
+def _folder_value(value: Column) -> Column:
+    """Text as a partition value: the catalog cannot tell empty text from null, so it gets a ``~``, as do runs of ``~``."""
+    return F.when(value.rlike(r"\A~*\z"), F.concat(value, F.lit("~"))).otherwise(value)
+
+
+def _text_value(value: Column) -> Column:
+    """The inverse of ``_folder_value``."""
+    return F.when(value.rlike(r"\A~+\z"), F.substring(value, 2, 2**31 - 1)).otherwise(value)
+
+
+def _text_keys(df: DataFrame, keys: Iterable[str]) -> list[str]:
+    return [key for key in keys if isinstance(df.schema[key].dataType, StringType)]
+
+
+def read_partitioned(spark: SparkSession, table: str) -> DataFrame:
+    """Read a table that ``save_partitioned`` wrote, with empty text and null in its partition columns as they were.
+
+    Filters on these columns still select folders.
+    """
+    df = spark.table(table)
+    keys = [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
+    return df.withColumns({key: _text_value(F.col(f"`{key}`")) for key in _text_keys(df, keys)})
+
+
 def save_partitioned(df: DataFrame, table: str, keys: list[str] | tuple[str, ...], fmt: str = "parquet") -> None:
     """Save ``df`` as a catalog table partitioned by ``keys``, replacing an earlier copy.
 
     The ``rebalance`` hint groups rows by the partition columns while adaptive
     execution splits values too large for one writer task and merges small
     ones, so a popular value is written by several tasks and rare values do
-    not scatter into a file per input task.
+    not scatter into a file per input task. Empty text in a partition column is
+    stored as ``~``; ``read_partitioned`` gives it back.
     """
     (
-        df.hint("rebalance", *keys)
+        df.withColumns({key: _folder_value(F.col(f"`{key}`")) for key in _text_keys(df, keys)})
+        .hint("rebalance", *keys)
         .write.mode("overwrite")
         .format(fmt)
         .partitionBy(*keys)

@@ -18,18 +18,22 @@ live call:
 from __future__ import annotations
 
 import datetime as dt
+import math
 import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshape.session import stored
+
 REPLY_SCHEMA = (
     "request_id bigint, request_kind string, request_key string, movie_id bigint, "
     "http_status int, body string, fetched_at timestamp_ntz"
@@ -121,6 +125,52 @@ def fetch_replies(
     return replies.select(F.xxhash64("request_kind", "request_key", "fetched_at").alias("request_id"), *replies.columns)
 
 
+class Coverage(NamedTuple):
+    """Distinct keys of one kind of request: how many there were, had a stored reply, were asked for, and got no reply."""
+
+    request_kind: str
+    keys: int
+    reused: int
+    called: int
+    unanswered: int
+
+
+class ReplyStore:
+    """Raw replies under one folder, added to by each run that asks for more."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
+
+    def add(self, replies: DataFrame) -> None:
+        """Keep more replies; all of them or, if the write fails, none."""
+        replies.select(*self._columns()).write.mode("append").parquet(self.folder)
+
+    def _columns(self) -> list[str]:
+        return self.spark.createDataFrame([], REPLY_SCHEMA).columns
+
+    def replies(self) -> DataFrame:
+        """All replies kept so far."""
+        return self.spark.read.schema(REPLY_SCHEMA).parquet(self.folder)
+
+    def complete(
+        self, keys: DataFrame, kind: str, ask: Callable[..., DataFrame], keys_at_once: int = 100_000
+    ) -> Coverage:
+        """Ask for the ``request_key`` values that have no successful reply of this ``kind`` yet, once each.
+
+        The replies are kept after every ``keys_at_once`` keys or so, so a run that
+        stops loses no more than those. Null keys are left out.
+        """
+        self.add(self.spark.createDataFrame([], REPLY_SCHEMA))  # so that there is a table to read
+        wanted = stored(keys.select("request_key").dropna().distinct(), "wanted-keys")
+        missing = stored(wanted.join(latest_replies(self.replies(), kind), "request_key", "left_anti"), "missing-keys")
+        total, called = wanted.count(), missing.count()
+        rounds = math.ceil(called / keys_at_once)
+        for turn in range(rounds):
+            some = missing.where(F.pmod(F.xxhash64("request_key"), F.lit(rounds)) == turn)
+            self.add(ask(some, kind=kind))
+        unanswered = missing.join(latest_replies(self.replies(), kind), "request_key", "left_anti").count() if called else 0
+        return Coverage(kind, total, total - called, called, unanswered)
+
 
 # Ship this module's worker-side functions by value, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,6 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from lakeshape.plans import names
 from lakeshape.session import local_path, work_dir
 from lakeshape.sources import catalog, documents, files, jdbc, lake
 
@@ -252,3 +253,21 @@ def test_partitioned_json_table_reads_back_with_one_folder_per_value(spark):
     folders = {os.path.relpath(d, local_path(location)) for d, _, names in os.walk(local_path(location)) if any(n.startswith("part-") for n in names)}
     assert folders == {"names/sexo=F/ano=1990-01-01", "names/sexo=M/ano=__HIVE_DEFAULT_PARTITION__",
                        "names/sexo=__HIVE_DEFAULT_PARTITION__/ano=1880-01-01"}
+
+
+def test_partition_columns_keep_empty_text_and_null_apart(spark):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS partition_values LOCATION '{work_dir(spark, 'partition-values')}'")
+    rows = [(1, "", 1), (2, None, 1), (3, "~", None), (4, "~~", 2), (5, " ", 2), (6, "a~", 2), (7, "F", 2), (8, "\n", 3)]
+    catalog.save_partitioned(spark.createDataFrame(rows, "n int, sexo string, ano int"), "partition_values.t", ["sexo", "ano"])
+    found = catalog.read_partitioned(spark, "partition_values.t")
+    assert sorted(map(tuple, found.select("n", "sexo", "ano").collect())) == rows
+    scan = found.where("sexo = ''")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in scan and "PartitionFilters: []" not in scan and found.where("sexo = ''").count() == 1
+
+
+def test_name_frequency_table_keeps_rows_with_an_empty_sex(spark):
+    tables = work_dir(spark, "names-with-gaps")
+    rows = [("ana", "", "1", "2000"), ("Ana", None, "2", "2000"), ("bia", "F", "3", "x")]
+    spark.createDataFrame(rows, "nome string, sexo string, total string, ano string").write.parquet(f"{tables}/name_counts.parquet")
+    found = names.name_frequency_job(spark, tables).select("nome", "sexo", "total").collect()
+    assert sorted(map(tuple, found), key=str) == [("ANA", "", 1), ("ANA", None, 2), ("BIA", "F", 3)]
