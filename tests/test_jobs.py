@@ -269,3 +269,35 @@ def test_name_frequency_job_writes_table_and_reports(spark):
     assert totals == {(1990, "F"): 12, (1991, "M"): None}
     top = [tuple(r) for r in spark.read.parquet(f"{reports_dir}/top_name_per_sex").collect()]
     assert top == [("F", "ANA", 7, dt.date(1990, 1, 1))]
+
+
+def test_a_resumed_enrichment_asks_only_for_what_is_missing(spark, tmp_path):
+    # Made-up credits of a made-up artist for the test.
+    credits = spark.createDataFrame([(i, "Ana Lia") for i in ("tt1", "tt2", "tt4", "tt6", "tt1")], "id string, nomeArtista string")
+    known = fake_service(REPLIES)
+
+    def service(stops: bool):
+        def call(kind, key):
+            if stops and kind == "movie":
+                raise ConnectionError("stopped for the test")
+            with open(tmp_path / "calls", "a") as calls:
+                calls.write(f"{kind} {key}\n")
+            return known(kind, key)
+
+        return call
+
+    def calls():
+        found = sorted((tmp_path / "calls").read_text().splitlines())
+        (tmp_path / "calls").write_text("")
+        return found
+
+    root = work_dir(spark, "resumed")
+    with pytest.raises(PySparkException, match="stopped for the test"):
+        enrichment.live_title_enrichment(credits, service(stops=True), root, artist="Ana Lia")
+    assert calls() == ["find tt1", "find tt2", "find tt4", "find tt6"]
+    paths = enrichment.live_title_enrichment(credits, service(stops=False), root, artist="Ana Lia")
+    assert calls() == ["find tt6", "movie 11", "movie 44"]
+    first = files.read_json_array(spark, paths["details"], enrichment.ENRICHED_SCHEMA).collect()
+    paths = enrichment.live_title_enrichment(credits, service(stops=False), root, artist="Ana Lia")
+    assert calls() == ["find tt6"]
+    assert files.read_json_array(spark, paths["details"], enrichment.ENRICHED_SCHEMA).collect() == first and len(first) == 1
