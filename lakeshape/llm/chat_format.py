@@ -14,7 +14,8 @@ Events have the columns
 * ``kind``: ``delta`` (or null) appends its text to the message, ``edit``
   replaces the message's text, ``regenerate`` replaces it and withdraws every
   message with a higher number that was logged before;
-* ``role`` and ``text``; null text is empty, a null role is an empty role.
+* ``role`` and ``text``; null text is empty, a null role is that of the message's
+  events before, or an empty role if they have none.
 
 Other columns are ignored. An empty log gives no conversation, and a message
 whose text is empty still is a turn.
@@ -71,9 +72,11 @@ def fold_events(events: DataFrame) -> DataFrame:
     later = Window.orderBy(*newest_first).rowsBetween(Window.unboundedPreceding, -1)
     withdrawn_from = F.min(F.when(F.col("kind") == "regenerate", F.col("message"))).over(later.partitionBy("conv_id"))
     edited = F.max(F.col("kind") == "edit").over(later.partitionBy("conv_id", "message"))
+    so_far = Window.partitionBy("conv_id", "message").orderBy(F.col("seq").asc_nulls_last(), "role", "text").rowsBetween(Window.unboundedPreceding, 0)
     alive = (
         log.withColumn("withdrawn_from", withdrawn_from)
         .withColumn("edited", edited)
+        .withColumn("role", F.last("role", True).over(so_far))
         .where("(withdrawn_from IS NULL OR withdrawn_from > message) AND NOT coalesce(edited, false)")
     )
     pieces = F.array_sort(F.collect_list(F.struct(

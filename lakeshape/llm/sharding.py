@@ -6,8 +6,8 @@ size; a range that still is overfull, because one key fills it, is subdivided.
 Exact running sizes along the ranges then cut the shards, so that each differs
 from an equal share by about one record at most.
 
-Equal keys lie side by side and so share a shard, unless they fill more than
-one. The splitters, and the figures of each range, are the only data that pass
+Equal keys lie side by side and so share a shard, unless the border between two
+shards falls among them. The splitters, and the figures of each range, are the only data that pass
 through the driver: a bounded number for every ``rows_per_range`` records.
 """
 

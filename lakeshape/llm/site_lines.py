@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 from lakeshape.session import read_table, work_dir
 
 
+def _stripped(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r\x0b\f"))
+
+
 def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_stripped(line))
 
 
 def _lines(text: Column) -> Column:
@@ -32,7 +36,7 @@ def boilerplate_lines(pages: DataFrame, ratio: float, min_pages: int) -> DataFra
     """The hashes of each site's boilerplate lines: ``site`` and array ``common``, from ``site, text``."""
     pages = pages.withColumn("page", F.xxhash64("text"))
     totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
-    hashes = F.array_distinct(F.transform(F.filter(_lines(F.col("text")), lambda x: F.trim(x) != ""), _line_hash))
+    hashes = F.array_distinct(F.transform(F.filter(_lines(F.col("text")), lambda x: _stripped(x) != ""), _line_hash))
     texts = pages.select("site", "page", hashes.alias("lines")).dropDuplicates(["site", "page"])
     counts = texts.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
     often = counts.where(F.col("n") >= min_pages)
