@@ -7,6 +7,11 @@ tokens with the merge table and contracts each piece's leftmost pair of lowest
 rank, until no pair is left that merges. An ordered aggregation over the ids
 joined with the vocabulary decodes them.
 
+Long pieces are merged as overlapping windows, all at once. Where two windows
+have a token in common, the one's tokens up to it and the other's from it on are
+the tokens of both together: no merge ever crosses the border of two tokens if
+none does when these two are merged by themselves.
+
 Ranks are in the ``.tiktoken`` format, where a token's rank is its id: a line
 has a token in base64 and its id. Two neighbours merge if their bytes joined are
 a token. A piece that is a token as a whole is not taken apart.
@@ -39,6 +44,9 @@ PIECES_AT_ONCE = 20_000
 #: Merges of a piece in one query, and rows that its steps hold in all. Longer pieces go on in the next query.
 STEPS_AT_ONCE = 40
 STEP_ROWS = 4_000_000
+#: Bytes of a window, of which half are in the next one too, and bytes of windows merged at once.
+WINDOW = 256
+WINDOW_BYTES_AT_ONCE = 100_000
 
 # A row knows where its follower is, so a merge rewrites one row and drops another.
 MERGE_STEPS_SQL = """
@@ -96,6 +104,8 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int], merges: pa.Table, pattern: str) -> None:
         self.ranks = ranks
         self.single = np.array([ranks[bytes([i])] for i in range(256)], "int32")
+        self.lengths = np.zeros(max(ranks.values()) + 1, "int64")
+        self.lengths[list(ranks.values())] = [len(token) for token in ranks]
         self.split = regex.compile(pattern).findall
         self.known = Remembered(REMEMBERED_CHARS)
         self.db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "500MB", "temp_directory": ""})
@@ -133,13 +143,53 @@ class Codec:
             start = state.filter(pa.array(depth == steps)).drop_columns(["depth"])
         return done
 
+    def _tokens(self, windows: list[bytes], starts: list[int]) -> Iterator[list[tuple[int, int]]]:
+        """Each window's tokens with the places where they end in the whole piece."""
+        for start, ids in zip(starts, self._merge(windows)):
+            tokens = np.frombuffer(ids, "<u4")
+            yield list(zip(tokens.tolist(), (start + self.lengths[tokens].cumsum()).tolist()))
+
+    def _merge_long(self, piece: bytes) -> bytes:
+        """As ``_merge``, in time that grows with the piece's length and not with its square."""
+        done: list[tuple[int, int]] = []
+        step, most = WINDOW // 2, WINDOW_BYTES_AT_ONCE // WINDOW
+        starts = range(0, len(piece) - step, step)
+        for at in range(0, len(starts), most):
+            some = starts[at : at + most]
+            for start, window in zip(some, self._tokens([piece[s : s + WINDOW] for s in some], some)):
+                back = WINDOW
+                while start and not self._joined(done, window, start):
+                    # Out of step, as in a repeated pattern: start where a token of the part before does.
+                    end, least = window[-1][1], start - back
+                    start = next((e for _, e in reversed(done) if e <= least), 0)
+                    window = next(self._tokens([piece[start:end]], [start]))
+                    back *= 2
+                if not start:
+                    done = window
+        return np.array([token for token, _ in done], "<u4").tobytes()
+
+    @staticmethod
+    def _joined(done: list[tuple[int, int]], window: list[tuple[int, int]], start: int) -> bool:
+        """Go on from ``done`` with ``window``, which begins at ``start``, after the first token in common, if there is one."""
+        places = {token: i for i, token in enumerate(window)}
+        at = len(done)
+        while at and done[at - 1][1] > start:
+            at -= 1
+            if done[at] in places:
+                done[at:] = window[places[done[at]] :]
+                return True
+        return False
+
     def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
         for at in range(0, len(pieces), PIECES_AT_ONCE):
             some = [piece.encode() for piece in pieces[at : at + PIECES_AT_ONCE]]
-            parted = [piece for piece in some if piece not in self.ranks]
+            parted = [piece for piece in some if piece not in self.ranks and len(piece) <= 2 * WINDOW]
             merged = iter(self._merge(parted) if parted else [])
             for piece in some:
-                yield self.ranks[piece].to_bytes(4, "little") if piece in self.ranks else next(merged)
+                if piece in self.ranks:
+                    yield self.ranks[piece].to_bytes(4, "little")
+                else:
+                    yield next(merged) if len(piece) <= 2 * WINDOW else self._merge_long(piece)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
@@ -189,9 +239,7 @@ class BytePairEncoding:
     def encode(self, documents: DataFrame, text: str = "text", ids: str = "ids") -> DataFrame:
         """Add ``ids``: the whole text's token ids, four bytes each, lowest first. Null and empty texts have none.
 
-        Strings that look like special tokens are ordinary text. Each merge of a
-        piece takes time in proportion to its length, so a run of very many
-        letters without a space takes long.
+        Strings that look like special tokens are ordinary text.
         """
         return documents.withColumn(ids, self._encode(F.col(f"`{text}`")))
 
@@ -200,9 +248,13 @@ class BytePairEncoding:
         return encoded.withColumn(decoded, self._decode(F.col(f"`{ids}`")))
 
     def round_trip(self, documents: DataFrame, text: str = "text") -> DataFrame:
-        """Add ``ids`` and ``decoded`` as the two steps above do, in one pass through Python."""
-        coded = documents.withColumn("coded", self._both(F.col(f"`{text}`")))
-        return coded.select(*(F.col(f"`{c}`") for c in documents.columns), "coded.ids", "coded.decoded")
+        """Add ``ids`` and ``decoded`` as the two steps above do, in one pass through Python.
+
+        They replace columns of these names.
+        """
+        kept = [c for c in documents.columns if c not in ("ids", "decoded")]
+        both = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("d"), self._both(F.col(f"`{text}`")).alias("coded"))
+        return both.select(*(F.col(f"d.`{c}`") for c in kept), "coded.ids", "coded.decoded")
 
 
 def token_digests(documents: DataFrame, bpe: BytePairEncoding) -> DataFrame:

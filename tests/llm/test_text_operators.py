@@ -172,3 +172,14 @@ def test_token_ids_equal_the_library_and_decode(make_documents):
     for row in rows:
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(row.text or "")
         assert bytes(row.decoded) == (row.text or "").encode()
+
+
+def test_long_runs_without_a_space_are_encoded_as_the_library_does():
+    ranks = bpe_codec.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=bpe_codec.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    letters = "".join(np.random.default_rng(5).choice(list(string.ascii_lowercase), 100_000))
+    texts = [letters, "x" * 3_001, "abc" * 1_001, "ünter" * 700, "日本" * 900, "=-" * 900, PROSE.replace(" ", "")[:20_000]]
+    codec = bpe_codec.Codec(ranks, bpe_codec.merge_table(ranks), bpe_codec.SPLIT_PATTERN)
+    for text, ids in zip(texts, codec.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
+    codec.close()
