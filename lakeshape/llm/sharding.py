@@ -3,11 +3,12 @@
 Records are laid out along a key. A sample that prefers large records gives the
 key's size-weighted quantiles, which cut the layout into ranges of about equal
 size; a range that still is overfull, because one key fills it, is subdivided.
-Exact running sizes along the ranges then cut the shards, so that each differs
-from an equal share by about one record at most.
+Exact running sizes along the ranges then cut the shards.
 
-Equal keys lie side by side and so share a shard, unless the border between two
-shards falls among them. The splitters, and the figures of each range, are the only data that pass
+Records with equal keys form a group and stay together in a shard, so shards
+differ from an equal share by one group at most. Only a group of more than
+``WHOLE_GROUPS`` of a share can be cut, at the record where the shard is full.
+The splitters, and the figures of each range, are the only data that pass
 through the driver: a bounded number for every ``rows_per_range`` records.
 """
 
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from lakeshape.session import checkpoint_root, read_table
 
 SAMPLES_PER_RANGE = 64
+#: Groups up to this part of an equal share are never cut.
+WHOLE_GROUPS = 0.02
 
 
 def _even(*columns: str | Column) -> Column:
@@ -58,10 +61,10 @@ def shard_records(
     ``key`` is a bigint, ``size`` a positive bigint without nulls. ``records``
     is written to the checkpoint folder once, so pass only the columns that the
     result needs. Repeated rows are records of their own. An empty input gives
-    an empty result.
+    an empty result. Columns of ``records`` named ``shard`` or ``slot`` are replaced.
     """
     checkpoint_root(records.sparkSession)
-    columns = [F.col(f"r.`{c}`") for c in records.columns]
+    columns = [F.col(f"r.`{c}`") for c in records.columns if c not in ("shard", "slot")]
     laid = (
         records.select(F.struct(*(F.col(f"`{c}`") for c in records.columns)).alias("r"), key.alias("key"), size.alias("size"))
         .withColumn("row", F.monotonically_increasing_id())
@@ -74,24 +77,40 @@ def shard_records(
     ranged = laid.withColumn("range", _range_of(choose_splitters(sample, ranges))("key"))
 
     most = 2 * max(total, 1) / ranges
-    full = ranged.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
-    parts = full.select("range", F.ceil(F.greatest(F.col("bytes") / most, F.col("n") / (2 * rows_per_range))).alias("parts"))
+    full = ranged.groupBy("range").agg(
+        F.sum("size").alias("bytes"), F.count("*").alias("n"), (F.min("key") == F.max("key")).alias("one_key")
+    )
+    parts = full.select(
+        "range", "one_key", F.ceil(F.greatest(F.col("bytes") / most, F.col("n") / (2 * rows_per_range))).alias("parts")
+    )
+    # Only a range that is a single group is dealt by record.
+    place_in_range = F.when(F.col("one_key"), _even(F.lit("part"), "row")).otherwise(_even(F.lit("part"), "key"))
     divided = (
         ranged.join(F.broadcast(parts), "range")
-        .withColumn("part", F.floor(_even(F.lit("part"), "row") * F.col("parts")).cast("int"))
+        .withColumn("part", F.floor(place_in_range * F.col("parts")).cast("int"))
         .drop("parts")
     )
-    sums = divided.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).toPandas()
+    sums = divided.groupBy("range", "part").agg(
+        F.sum("size").alias("bytes"), F.count("*").alias("n"), F.first("one_key").alias("one_key")
+    ).toPandas()
     sums = sums.sort_values(["range", "part"])
     sums["bytes_before"] = sums["bytes"].cumsum() - sums["bytes"]
     sums["rows_before"] = sums["n"].cumsum() - sums["n"]
-    before = records.sparkSession.createDataFrame(
-        sums[["range", "part", "bytes_before", "rows_before"]].astype("int64"),
-        "range long, part long, bytes_before long, rows_before long",
+    of_range = sums.groupby("range")
+    sums["range_bytes"] = of_range["bytes"].transform("sum")
+    sums["range_before"] = of_range["bytes_before"].transform("min")
+    kept = ["range", "part", "bytes_before", "rows_before", "range_bytes", "range_before"]
+    before = records.sparkSession.createDataFrame(sums[kept].astype("int64"), ", ".join(f"{c} long" for c in kept))
+
+    by_part = Window.partitionBy("range", "part")
+    along = by_part.orderBy("key", "row")
+    by_key = by_part.orderBy("key")
+    group = F.when(F.col("one_key"), F.col("range_bytes")).otherwise(F.sum("size").over(by_key.rangeBetween(0, 0)))
+    group_end = F.when(F.col("one_key"), F.col("range_before") + F.col("range_bytes")).otherwise(
+        F.col("bytes_before") + F.sum("size").over(by_key.rangeBetween(Window.unboundedPreceding, 0))
     )
-
-    along = Window.partitionBy("range", "part").orderBy("key", "row")
-    middle = F.col("bytes_before") + F.sum("size").over(along) - F.col("size") / 2
+    own_middle = F.col("bytes_before") + F.sum("size").over(along) - F.col("size") / 2
+    middle = F.when(group <= WHOLE_GROUPS * total / shards, group_end - group / 2).otherwise(own_middle)
     placed = divided.join(F.broadcast(before), ["range", "part"]).select(
         "r",
         F.least(F.floor(middle * shards / max(total, 1)), F.lit(shards - 1)).cast("int").alias("shard"),
@@ -102,7 +121,7 @@ def shard_records(
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in 16 shards of nearly equal bytes, documents with equal texts side by side.
+    """All documents in 16 shards of nearly equal bytes, documents with equal texts together.
 
     A document's size is its text's UTF-8 length plus 1, so null and empty texts
     count too. ``grown_shard`` is null: shards of equal bytes move when their

@@ -20,6 +20,16 @@ def test_shards_are_even_although_one_key_fills_a_third(spark):
     assert sharding.shard_records(records.limit(0), F.col("key"), F.col("size")).count() == 0
 
 
+def test_equal_keys_share_a_shard_and_shards_match_a_plain_layout(spark):
+    records = spark.range(8000).select("id", F.expr("id % 2000").alias("key"), F.expr("1 + id % 7").alias("size"))
+    found = sharding.shard_records(records, F.col("key"), F.col("size"), shards=16).toPandas()
+    assert (found.groupby("key")["shard"].nunique() == 1).all()
+    groups = found.groupby("key")["size"].sum()
+    middles = groups.cumsum() - groups / 2
+    assert (found.groupby("key")["shard"].first() == (middles * 16 // groups.sum()).astype(int)).all()
+    assert all(sorted(some) == list(range(len(some))) for _, some in found.groupby("shard")["slot"])
+
+
 def test_neighbours_match_brute_force_on_a_small_table(spark):
     vectors = np.random.default_rng(0).normal(size=(120, 6)).round(3)
     vectors[40:80] = vectors[40]  # many equal vectors
