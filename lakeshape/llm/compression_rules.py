@@ -111,7 +111,8 @@ def measure_texts(
     Words are runs of characters other than ASCII white space. Null and empty
     texts have counts of 0 and are typical; the base rules reject them. The last
     chunk ends with the text and may overlap the one before, so that all of them
-    are full. Texts up to a chunk long are judged as a whole alone.
+    are full. Texts up to a chunk long are judged as a whole alone. A column named
+    ``measures`` is replaced.
     """
     return documents.withColumn("measures", _measures(bands, chunk_bytes, max_odd_chunks)(F.col(f"`{text}`")))
 

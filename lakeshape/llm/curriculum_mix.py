@@ -90,8 +90,9 @@ def plan_mix(
     Documents not taken have no copies. A null source is a source of its own,
     null sizes count as 0, repeated rows as documents of their own. Documents
     with equal ids and sizes in one source follow each other in no fixed order.
+    Columns that have the name of an added one are replaced.
     """
-    columns = [F.col(f"d.`{c}`") for c in documents.columns]
+    columns = [F.col(f"d.`{c}`") for c in documents.columns if c not in ("source_size", "target", "copies")]
     rows = documents.select(
         F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("d"),
         F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("key"),
@@ -126,8 +127,11 @@ def plan_mix(
 
 
 def training_order(planned: DataFrame) -> DataFrame:
-    """One row per copy taken, with its ``words`` and ``position``, sorted by position."""
-    kept = [F.col(f"`{c}`") for c in planned.columns if c not in ("copies", "source_size", "target")]
+    """One row per copy taken, with its ``words`` and ``position``, sorted by position.
+
+    These two replace columns of their names; the figures of the source are left out.
+    """
+    kept = [F.col(f"`{c}`") for c in planned.columns if c not in ("copies", "source_size", "target", "words", "position")]
     return planned.select(*kept, F.inline("copies")).orderBy("position", "doc_id")
 
 

@@ -86,7 +86,7 @@ def shingle_sets(texts: list[bytes], hasher: WordHasher, words: int) -> Iterator
     """The sorted distinct hashes of each text's word n-grams. A shorter text is one n-gram, an empty one has none."""
     hashes, cuts = hasher.hash(texts)
     grams = np.zeros(len(hashes), "uint64")
-    for place in range(words):
+    for place in range(min(words, len(hashes))):
         grams[: len(hashes) - place] += hashes[place:] * PLACES[place % len(PLACES)] * np.uint64(2 * (place // len(PLACES)) + 1)
     grams = mix(grams)
     for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
@@ -330,8 +330,8 @@ def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -
         F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")).alias("first")
     )
     kept = first.select(F.xxhash64("first.doc_id", "first.text_hash").alias("row")).distinct()
-    rows = documents.withColumn("row", F.xxhash64("doc_id", by_text))
-    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).drop("row")
+    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("d"), F.xxhash64("doc_id", by_text).alias("row"))
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("d.*")
 
 
 def _verified(documents: DataFrame, described: DataFrame, pairs: DataFrame, words: int, similarity: Similarity) -> DataFrame:

@@ -102,7 +102,10 @@ def train(labelled: DataFrame) -> np.ndarray:
 
 
 def score(documents: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
-    """Add ``score``, the chance that a text has label 1. Null and empty texts get the score of the bias alone."""
+    """Add ``score``, the chance that a text has label 1; it replaces a column of that name.
+
+    Null and empty texts get the score of the bias alone.
+    """
 
     def chances(texts: pa.Array) -> pa.Array:
         hashes, bias, scores = WordHashes(), float(weights[-1]), []

@@ -62,7 +62,7 @@ def drop_boilerplate(
     count as one. Near copies do not: if they are more than ``ratio`` of a site,
     all of them lose the lines they share. Blank lines stay. Null texts stay null
     and count as one page; pages with a null site form a site of their own. Other
-    columns are passed on.
+    columns are passed on, but one named ``dropped_lines`` is replaced.
     """
     folder = work_dir(pages.sparkSession, "boilerplate")
     boilerplate_lines(pages.select(F.col(site).alias("site"), F.col(text).alias("text")), ratio, min_pages).write.parquet(folder)
@@ -77,7 +77,8 @@ def drop_boilerplate(
     new = F.when(F.col("kept").isNotNull(), F.array_join("kept", "\n")).otherwise(old)
     dropped = F.when(F.col("kept").isNotNull(), F.size(_lines(old)) - F.size("kept")).otherwise(0)
     return cleaned.select(
-        *(new.alias(text) if c == text else F.col(f"p.`{c}`") for c in columns), dropped.cast("long").alias("dropped_lines")
+        *(new.alias(text) if c == text else F.col(f"p.`{c}`") for c in columns if c != "dropped_lines"),
+        dropped.cast("long").alias("dropped_lines"),
     )
 
 
