@@ -29,8 +29,6 @@ BANDS = (
     (8_000, 2.1, 4.0), (12_000, 2.16, 4.0), (20_000, 2.2, 5.0),
 )
 CHUNK_BYTES = 4_096
-#: A text fails if more than this share of its chunks is outside their band.
-MAX_ODD_CHUNKS = 0.1
 LEVEL = 3
 
 SPACES = b" \t\n\r\x0b\f"
@@ -60,7 +58,7 @@ def repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _measures(bands: Sequence[tuple[int, float, float]], chunk_bytes: int, max_odd_chunks: float):
+def _measures(bands: Sequence[tuple[int, float, float]], chunk_bytes: int):
     def outside(data: bytes, packer: zstandard.ZstdCompressor) -> bool:
         _, low, high = [band for band in bands if band[0] <= len(data)][-1]
         return not low <= len(data) / len(packer.compress(data)) <= high
@@ -73,8 +71,7 @@ def _measures(bands: Sequence[tuple[int, float, float]], chunk_bytes: int, max_o
         if len(text) <= chunk_bytes:
             return True
         chunks = [*range(0, len(text) - chunk_bytes, chunk_bytes), len(text) - chunk_bytes]
-        odd = sum(outside(text[at : at + chunk_bytes], packer) for at in chunks)
-        return odd <= max_odd_chunks * len(chunks)
+        return not any(outside(text[at : at + chunk_bytes], packer) for at in chunks)
 
     def rows(texts: pa.Array) -> Iterator[tuple]:
         packer = zstandard.ZstdCompressor(level=LEVEL)
@@ -104,17 +101,17 @@ def measure_texts(
     text: str = "text",
     bands: Sequence[tuple[int, float, float]] = BANDS,
     chunk_bytes: int = CHUNK_BYTES,
-    max_odd_chunks: float = MAX_ODD_CHUNKS,
 ) -> DataFrame:
     """Add a struct ``measures`` with the word counts and ``typical``, the verdict of the compression bands.
 
     Words are runs of characters other than ASCII white space. Null and empty
-    texts have counts of 0 and are typical; the base rules reject them. The last
+    texts have counts of 0 and are typical; the base rules reject them. A single
+    chunk outside its band speaks against a text, however long it is. The last
     chunk ends with the text and may overlap the one before, so that all of them
     are full. Texts up to a chunk long are judged as a whole alone. A column named
     ``measures`` is replaced.
     """
-    return documents.withColumn("measures", _measures(bands, chunk_bytes, max_odd_chunks)(F.col(f"`{text}`")))
+    return documents.withColumn("measures", _measures(bands, chunk_bytes)(F.col(f"`{text}`")))
 
 
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,8 +82,9 @@ def test_random_words_are_rejected_and_prose_is_not(make_documents):
 
 def test_a_block_of_junk_inside_prose_is_rejected(make_documents):
     blocks = random_words(string.ascii_lowercase, 8_000), ("the same again " * 600)[:8_000]
-    texts = [PROSE[:8_000] + block + PROSE[8_000:16_000] for block in blocks]
-    assert judged(make_documents, *texts) == [False, False]
+    for rest in (8_000, 60_000):
+        texts = [PROSE[:rest] + block + PROSE[rest : 2 * rest] for block in blocks]
+        assert judged(make_documents, *texts, PROSE[: 2 * rest]) == [False, False, True]
 
 
 def test_counts_of_repeated_windows_and_lines():
