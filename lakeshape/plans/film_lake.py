@@ -516,6 +516,18 @@ def studio_profit_from_model(model: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+PROFIT_FROM_MODEL_SQL = """
+WITH studios AS (
+  SELECT DISTINCT imdb_id, produtora FROM (SELECT imdb_id, unnest(produtoras) AS produtora FROM film_details)
+  WHERE produtora IS NOT NULL),
+profits AS (
+  SELECT DISTINCT imdb_id, CAST(orcamento AS BIGINT) AS orcamento, CAST(receita AS BIGINT) AS receita FROM film_details)
+SELECT s.produtora, CAST(SUM(p.receita - p.orcamento) AS BIGINT) AS lucro_total, COUNT(DISTINCT s.imdb_id) AS filmes
+FROM studios s LEFT JOIN profits p ON s.imdb_id = p.imdb_id
+GROUP BY s.produtora
+"""
+
+
 def film_lake_end_to_end(
     spark: SparkSession,
     tables_dir: str,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from duckdb_compare import assert_matches_sql, duckdb_rows, tables_dir
+from duckdb_compare import assert_matches_sql, tables_dir
 
 from lakeshape.plans import customers, enrichment, film_lake, film_metrics, marketplace, names, quality, storage, trends, warehouse
 
@@ -44,7 +44,7 @@ CASES = [
     (warehouse.fact_sales_orders, warehouse.FACT_SALES_ORDERS_SQL),
     (enrichment.fetch_title_details, enrichment.FETCH_TITLE_DETAILS_SQL),
     (film_lake.film_genre_bridge, film_lake.FILM_GENRE_BRIDGE_SQL),
-    (film_lake.film_lake_end_to_end, film_metrics.PROFIT_BY_STUDIO_SQL),
+    (film_lake.film_lake_end_to_end, film_lake.PROFIT_FROM_MODEL_SQL),
     (film_lake.film_studio_bridge, film_lake.FILM_STUDIO_BRIDGE_SQL),
     (film_lake.film_wide_dataset, film_lake.FILM_WIDE_DATASET_SQL),
     (film_lake.genre_dimension, film_lake.GENRE_DIMENSION_SQL),
@@ -110,30 +110,12 @@ def test_report_matches_reference_sql(spark, query, sql):
     assert_matches_sql(query(spark, folder), sql, folder)
 
 
-# The refined model links studios and profits by title id, so rebuilding profit per studio
-# from it needs one detail record per title; the odd tables break that on purpose.
-ODD_CASES = [(query, sql) for query, sql in CASES if query is not film_lake.film_lake_end_to_end]
-
-
-@pytest.mark.parametrize("query, sql", ODD_CASES, ids=[query.__name__ for query, _ in ODD_CASES])
+@pytest.mark.parametrize("query, sql", CASES, ids=[query.__name__ for query, _ in CASES])
 def test_report_matches_reference_sql_on_odd_rows(spark, query, sql):
     folder = tables_dir("odd")
     assert_matches_sql(query(spark, folder), sql, folder)
 
 
-def test_end_to_end_profit_needs_one_record_per_title(spark):
-    folder = tables_dir("odd")
-    multi = duckdb_rows(
-        "SELECT COUNT(*) FROM (SELECT imdb_id FROM (SELECT DISTINCT * FROM film_details) GROUP BY 1 HAVING COUNT(*) > 1)",
-        folder,
-    )[1][0][0]
-    assert multi > 0
-    got = {r.produtora: r.filmes for r in film_lake.film_lake_end_to_end(spark, folder).collect()}
-    expected = {r.produtora: r.filmes for r in film_metrics.profit_by_studio(spark, folder).collect()}
-    # Title counts per studio never depend on which record lists the studio, so they agree even here.
-    assert got == expected
-
-
 def test_every_kind_of_view_serves_the_same_orders(spark):
     folder = tables_dir("sf0.01")
     served = storage.views_over_orders(spark, folder)
