@@ -45,6 +45,26 @@ def test_neighbours_match_brute_force_on_a_small_table(spark):
     assert ann_forest.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_neighbours_are_found_without_reading_the_whole_table(spark):
+    rng = np.random.default_rng(6)
+    vectors = (rng.normal(size=(80, 16))[rng.integers(0, 80, 4000)] * 3 + rng.normal(size=(4000, 16))).astype("float32")
+    forest = ann_forest.grow_forest(vectors, trees=8, leaf_size=20)
+    filed = ann_forest.leaves_of(forest, vectors)
+    most = int(0.25 * (len(forest.normals) / 8 + 1))
+    assert most > ann_forest.LEAST_READ
+    read = [np.isin(filed, leaves).any(axis=1).mean() for leaves in ann_forest.leaves_near(forest, vectors[:40], most)]
+    assert np.mean(read) < 0.3
+
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<float>")
+    found = ann_forest.nearest_neighbours(table, table.where("vec_id < 40"), trees=8, leaf_vectors=20, read_share=0.25).toPandas()
+    hits = 0
+    for query, some in found.groupby("query_id"):
+        far = np.sqrt(((vectors.astype("float64") - vectors[query]) ** 2).sum(axis=1))
+        assert np.array_equal(some.sort_values("rank").score, far[some.sort_values("rank").vec_id])
+        hits += len(set(some.vec_id) & set(np.argsort(far)[1:11].tolist()))
+    assert len(found) == 400 and hits >= 0.9 * 400
+
+
 def test_sources_are_taken_up_to_their_targets(spark):
     rows = [(i, "a" if i < 5 else "b" if i < 300 else None, 10) for i in range(400)] + [(999, "c", None), (None, "b", 0)]
     documents = spark.createDataFrame(rows, "doc_id long, source string, size long")
