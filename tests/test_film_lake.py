@@ -98,6 +98,30 @@ def test_wide_dataset_multiplies_links_with_the_films_own_scores(spark):
     assert {r.lucro for r in wide} == {2_999_999_999}
 
 
+def test_wide_dataset_spreads_a_title_with_many_rows_over_tasks(spark):
+    titles = 40
+    joined = spark.range(titles).select(
+        F.lit("tt1").alias("imdb_id"), F.lit("Uma").alias("titulo"), F.lit(1990).alias("lancamento"),
+        F.lit(95).alias("duracao_minutos"), F.lit("Ana Lia").alias("nomeArtista"), F.col("id").cast("int").alias("quantidade_votos"),
+        F.lit(7.5).alias("media_votos"), F.lit(1.0).alias("popularidade"), F.lit(10).alias("orcamento"), F.lit(30).alias("receita"),
+    )
+    model = {
+        "filme": film_lake.titles_table(joined),
+        "filme_score": film_lake.score_table(joined, numbered=False),
+        "filme_lucro": film_lake.profit_table(joined, numbered=False).filter("false"),
+        "genero": spark.createDataFrame([(1, "Drama")], "id_genero bigint, genero string"),
+        "produtora": spark.createDataFrame([(1, "A")], "id_produtora bigint, produtora string"),
+        "filme_genero": spark.createDataFrame([("tt1", 1)], "imdb_id string, id_genero bigint"),
+        "filme_produtora": spark.createDataFrame([("tt1", 1)], "imdb_id string, id_produtora bigint"),
+    }
+    wide = film_lake.wide_dataset(model)
+    # Every film row meets every score row; without profit rows, each is kept once with none.
+    assert {r.quantidade_votos: r["count"] for r in wide.filter("lucro IS NULL").groupBy("quantidade_votos").count().collect()} == dict.fromkeys(
+        range(titles), titles)
+    in_tasks = [r["count"] for r in wide.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_tasks) == titles**2 and max(in_tasks) <= titles**2 / 2
+
+
 def test_trusted_and_refined_zones_through_folders(spark):
     details, credits = frames(spark)
     root = work_dir(spark, "lake-test")
