@@ -165,6 +165,13 @@ def test_every_word_keeps_its_own_count(make_documents, monkeypatch, listed):
         assert math.isclose(found[i].log_score, score, rel_tol=1e-5, abs_tol=1e-4) and found[i].n_words == len(some)
 
 
+def test_scores_leave_no_shuffle_files_in_use(make_documents):
+    documents = make_documents(*((i, f"w{i % 7} w{i % 5} w{i % 3}") for i in range(40)))
+    scores = lm_backoff.backoff_scores(documents)
+    assert "Exchange" not in scores._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.doc_id for r in scores.collect()) == list(range(40))
+
+
 def test_token_ids_equal_the_library_and_decode(make_documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=bpe_codec.SPLIT_PATTERN, mergeable_ranks=bpe_codec.read_ranks(path), special_tokens={})
