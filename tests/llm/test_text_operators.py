@@ -172,6 +172,20 @@ def test_scores_leave_no_shuffle_files_in_use(make_documents):
     assert sorted(r.doc_id for r in scores.collect()) == list(range(40))
 
 
+def test_no_part_of_the_documents_shuffles_the_pair_counts_again(spark, make_documents, monkeypatch):
+    plans, summed = [], lm_backoff._summed
+
+    def watched(documents, explode, rare_pairs, rare_words):
+        plans.append(rare_pairs.groupBy("item").count()._jdf.queryExecution().executedPlan().toString())
+        return summed(documents, explode, rare_pairs, rare_words)
+
+    monkeypatch.setattr(lm_backoff, "_summed", watched)
+    tables = {table.name for table in spark.catalog.listTables()}
+    lm_backoff.backoff_scores(make_documents(*((i, f"w{i % 7} w{i % 5} w{i % 3}") for i in range(40))))
+    assert len(plans) == lm_backoff.DOCUMENT_PARTS and not any("Exchange" in plan for plan in plans)
+    assert {table.name for table in spark.catalog.listTables()} == tables
+
+
 def test_token_ids_equal_the_library_and_decode(make_documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=bpe_codec.SPLIT_PATTERN, mergeable_ranks=bpe_codec.read_ranks(path), special_tokens={})
