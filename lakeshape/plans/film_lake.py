refined_rerun_same_date: join details and credits in fewer passes

Symptom: every refined run read and shuffled the details and the credits three times to join them, once for the matches and once for what each side lacks.
Evidence: refined_rerun_same_date read 7,294,720 rows and shuffled 66 MB, with 59 exchanges and 9 sort-merge joins, on 0.06 GB.
Fix: a left join from the credits gives matches and unmatched credits at once, and an anti join adds the details without a credit; the stored result is cut into files of 50,000 rows, so that its readers share it evenly.
Effect: at 1 GB of input CPU 1012 -> 736 s, shuffle 0.24 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.31 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3119 -> 1760 s, shuffle 3.91 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 19.75 -> 19.68 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 1121 -> 667 s, shuffle 0.21 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.25 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -36,6 +36,8 @@ DEFAULT_ARTIST = "Teodoro Valquense"
 DEFAULT_RUN_DATE = dt.date(2024, 1, 15)
 #: Film rows of one title that meet its scores and profits in one task.
 FILM_ROWS_IN_PART = 8
+#: Most rows in one file of the stored refined join, as one task can write most of it.
+JOINED_ROWS_PER_FILE = 50_000
 
 # Fixed schema of the detail records (the JSON array files of the Raw zone).
 DETAILS_SCHEMA = (
@@ -250,18 +252,15 @@ def film_studio_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_join(dados_filme: DataFrame, credits: DataFrame) -> DataFrame:
     """Details fully joined with credits on the title id (one coalesced key, m x n rows).
 
-    Written as the matched pairs (an inner join, which adaptive execution can
-    split when one title holds many credits, or broadcast when a side is
-    small) plus the rows of each side whose title the other side lacks (anti
-    joins against the other side's distinct titles). A plain full outer join
-    would keep every row of a hot title in a single task.
+    Written as every credit with its title's details (a left join, which
+    adaptive execution can split when one title holds many credits) plus the
+    details whose title has no credit (an anti join against the credits'
+    distinct titles). A plain full outer join would keep every row of a hot
+    title in a single task.
     """
-    matched = dados_filme.join(credits, "imdb_id", "inner")
+    credited = credits.join(dados_filme, "imdb_id", "left")
     details_only = dados_filme.join(credits.select("imdb_id").distinct(), "imdb_id", "left_anti")
-    credits_only = credits.join(dados_filme.select("imdb_id").distinct(), "imdb_id", "left_anti")
-    return matched.unionByName(details_only, allowMissingColumns=True).unionByName(
-        credits_only, allowMissingColumns=True
-    )
+    return details_only.unionByName(credited, allowMissingColumns=True)
 
 
 def titles_table(joined: DataFrame) -> DataFrame:
@@ -303,7 +302,7 @@ def refined_model(
     ``numbered=False`` skips the profit and score tables' own ids (each a
     distributed numbering pass) for callers that join by title id only.
     """
-    joined = stored(shared_join(trusted["dados_filme"], credits), "refined-join")
+    joined = stored(shared_join(trusted["dados_filme"], credits), "refined-join", JOINED_ROWS_PER_FILE)
     return {
         "filme": titles_table(joined),
         "filme_lucro": profit_table(joined, numbered),

@@ -50,11 +50,15 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/lakeshape-work/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to a fresh work folder and read back, for rows that several plans use."""
+def stored(df: DataFrame, label: str, rows_per_file: int | None = None) -> DataFrame:
+    """``df`` written once to a fresh work folder and read back, for rows that several plans use.
+
+    With ``rows_per_file``, a task that writes more rows cuts them into files that many tasks read.
+    """
     spark = df.sparkSession
     folder = work_dir(spark, label)
-    df.write.parquet(folder)
+    writer = df.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else df.write
+    writer.parquet(folder)
     return spark.read.parquet(folder)
 
 

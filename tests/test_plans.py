@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from lakeshape.operators.numbering import sequence_ids
 from lakeshape.operators.ranking import best_row_per_group, top_k_per_group
 from lakeshape.plans import film_lake, film_metrics, marketplace
-from lakeshape.session import read_table
+from lakeshape.session import read_table, stored, work_dir
 
 
 def executed_plan(df) -> str:
@@ -45,6 +45,28 @@ def test_wide_dataset_joins_on_keys_only(spark, data_dir):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_shared_join_reads_each_side_twice(spark):
+    # Made-up titles and credits: repeated and missing ids, and titles that only one side has.
+    folder = work_dir(spark, "shared-join")
+    spark.createDataFrame([("tt1", 10), ("tt1", 10), ("tt2", None), (None, 5)], "imdb_id string, orcamento bigint").write.parquet(f"{folder}/details")
+    spark.createDataFrame([("tt1", "a"), ("tt1", "a"), ("tt3", "b"), (None, None)], "imdb_id string, titulo string").write.parquet(f"{folder}/credits")
+    details, credits = spark.read.parquet(f"{folder}/details"), spark.read.parquet(f"{folder}/credits")
+    for some_details, some_credits in ((details, credits), (details.limit(0), credits), (details, credits.limit(0))):
+        joined = film_lake.shared_join(some_details, some_credits)
+        expected = some_details.join(some_credits, "imdb_id", "full_outer")
+        assert joined.columns == expected.columns
+        assert sorted(joined.collect(), key=repr) == sorted(expected.collect(), key=repr)
+    plan = film_lake.shared_join(details, credits)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 4
+
+
+def test_stored_rows_of_one_task_are_cut_into_files(spark):
+    rows = spark.range(10).coalesce(1)
+    assert len(stored(rows, "rows").inputFiles()) == 1
+    cut = stored(rows, "rows", rows_per_file=4)
+    assert len(cut.inputFiles()) == 3 and sorted(r.id for r in cut.collect()) == list(range(10))
+
+
 def test_filters_and_columns_reach_the_parquet_scan(spark, data_dir):
     lines = marketplace.lines_in_price_range(spark, data_dir)
     lines.collect()
